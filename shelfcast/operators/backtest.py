@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import mae, wape
 from shelfcast.operators.forecast import Scorer, as_date, history_state, recursive_forecast
+from shelfcast.operators.panel import PANEL_CTE
 
 # Backtest cutoffs (Mondays): spaced nine and four weeks apart.
 DEFAULT_CUTOFFS = ("2025-08-04", "2025-10-06", "2025-11-03")
@@ -113,3 +114,67 @@ def backtest_predictions(panel: DataFrame, features_training: DataFrame, scorer_
 def next_weeks(cutoff, horizon: int = HORIZON) -> list[dt.date]:
     start = as_date(cutoff)
     return [start + dt.timedelta(days=7 * k) for k in range(1, horizon + 1)]
+
+
+# Reference SQL (DuckDB) for the backtest queries, used by the tests.
+BACKTEST_CTE = f"""
+{PANEL_CTE},
+cutoffs AS (SELECT CAST(c AS DATE) AS fold_cutoff
+            FROM (VALUES ('2025-08-04'), ('2025-10-06'), ('2025-11-03')) v(c)),
+splits AS (
+  SELECT c.fold_cutoff, 'train' AS split, t.week_start, t.sku_id, t.units_sold
+  FROM cutoffs c JOIN training t ON t.week_start <= c.fold_cutoff
+  UNION ALL
+  SELECT c.fold_cutoff, 'test', t.week_start, t.sku_id, t.units_sold
+  FROM cutoffs c JOIN training t
+    ON t.week_start > c.fold_cutoff AND t.week_start <= c.fold_cutoff + 56),
+naive_preds AS (
+  SELECT s.week_start, s.sku_id, s.units_sold, n.naive52, s.fold_cutoff
+  FROM splits s JOIN naive n USING (week_start, sku_id) WHERE s.split = 'test')
+"""
+
+ROLLING_ORIGIN_SPLITS_SQL = f"WITH {BACKTEST_CTE} SELECT * FROM splits"
+
+NAIVE_BACKTEST_PREDICTIONS_SQL = f"WITH {BACKTEST_CTE} SELECT * FROM naive_preds"
+
+NAIVE_BACKTEST_METRICS_SQL = f"""
+WITH {BACKTEST_CTE}
+SELECT fold_cutoff, 8 AS horizon_weeks,
+       sum(abs(units_sold - naive52)) / NULLIF(sum(abs(units_sold)), 0) AS seasonal_naive_wape,
+       avg(abs(units_sold - naive52)) AS naive_mae
+FROM naive_preds GROUP BY fold_cutoff
+"""
+
+FORECAST_ERROR_BY_SKU_SQL = f"""
+WITH {BACKTEST_CTE}
+SELECT sku_id, count(*) AS test_rows, sum(units_sold) AS actual_units,
+       sum(abs(units_sold - naive52)) / NULLIF(sum(abs(units_sold)), 0) AS naive_wape,
+       avg(abs(units_sold - naive52)) AS naive_mae
+FROM naive_preds GROUP BY sku_id
+"""
+
+FIXED_WEIGHT_BACKTEST_METRICS_SQL = f"""
+WITH RECURSIVE {BACKTEST_CTE},
+fold_hist AS (
+  SELECT c.fold_cutoff, p.sku_id, list(p.units_sold ORDER BY p.week_start) AS history
+  FROM cutoffs c JOIN panel p
+    ON p.week_start <= c.fold_cutoff AND p.week_start > c.fold_cutoff - 364
+  GROUP BY c.fold_cutoff, p.sku_id),
+steps(fold_cutoff, k, sku_id, h, prediction) AS (
+  SELECT fold_cutoff, 0, sku_id, history, CAST(NULL AS DOUBLE) FROM fold_hist
+  UNION ALL
+  SELECT fold_cutoff, k + 1, sku_id, list_concat(h, [p])[-52:], p FROM (
+    SELECT fold_cutoff, k, sku_id, h,
+           greatest(0.0, 0.25 * COALESCE(h[-1], 0.0) + 0.25 * COALESCE(h[-52], 0.0)
+                         + 0.5 * COALESCE(list_avg(h[-4:]), 0.0)) AS p
+    FROM steps WHERE k < 8)),
+fc AS (SELECT fold_cutoff, CAST(fold_cutoff + CAST(7 * k AS INTEGER) AS DATE) AS week_start, sku_id, prediction
+       FROM steps WHERE k > 0)
+SELECT n.fold_cutoff, 8 AS horizon_weeks,
+       sum(abs(n.units_sold - fc.prediction)) / NULLIF(sum(abs(n.units_sold)), 0) AS model_wape,
+       sum(abs(n.units_sold - n.naive52)) / NULLIF(sum(abs(n.units_sold)), 0) AS seasonal_naive_wape,
+       avg(abs(n.units_sold - fc.prediction)) AS model_mae,
+       avg(abs(n.units_sold - n.naive52)) AS naive_mae
+FROM naive_preds n LEFT JOIN fc USING (fold_cutoff, week_start, sku_id)
+GROUP BY n.fold_cutoff
+"""

@@ -158,3 +158,71 @@ def sales_rejects(sales: DataFrame, chunk_rows: int = COPY_CHUNK_ROWS) -> DataFr
               .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))))
               .select(*S.SALES_COLUMNS, F.lit("duplicate").alias("reason")))
     return keeper_rejects.unionByName(copies)
+
+
+# Reference SQL (DuckDB) for the cleaning queries, used by the tests. Copies
+# are grouped on a quantity key that is the parsed number when the text is a
+# finite decimal and the raw text otherwise.
+_DECIMAL = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)'"
+_QNUM = f"CASE WHEN regexp_full_match(quantity, {_DECIMAL}) THEN TRY_CAST(quantity AS DOUBLE) END"
+
+CLEAN_SALES_CTE = f"""
+sales_keyed AS (
+  SELECT *, {_QNUM} AS qnum, COALESCE(CAST({_QNUM} AS VARCHAR), '~' || quantity) AS qkey
+  FROM sales_transactions),
+sales_copies AS (
+  SELECT date, receipt_id, store_id, sku_id, customer_id, min(qnum) AS quantity, unit_price,
+         total_value, discount_pct, promo_id, min(loaded_at) AS loaded_at
+  FROM sales_keyed
+  GROUP BY date, receipt_id, store_id, sku_id, customer_id, qkey, unit_price, total_value,
+           discount_pct, promo_id),
+clean AS (
+  SELECT date, receipt_id, store_id, sku_id, customer_id, quantity,
+         CASE WHEN isnan(unit_price) THEN NULL ELSE unit_price END AS unit_price,
+         total_value,
+         COALESCE(CASE WHEN isnan(discount_pct) THEN NULL ELSE discount_pct END, 0.0) AS discount_pct,
+         promo_id, CAST(date_trunc('week', date) AS DATE) AS week_start,
+         CAST(promo_id IS NOT NULL AS INTEGER) AS promo_flag, loaded_at
+  FROM sales_copies
+  WHERE date IS NOT NULL AND sku_id IS NOT NULL AND quantity IS NOT NULL
+    AND total_value IS NOT NULL AND NOT isnan(total_value)
+    AND quantity > 0 AND total_value >= 0)
+"""
+
+LOAD_SALES_SQL = """
+SELECT date, receipt_id, store_id, sku_id, customer_id, quantity, unit_price, total_value,
+       discount_pct, promo_id
+FROM sales_transactions
+"""
+
+CLEAN_SALES_SQL = f"""
+WITH {CLEAN_SALES_CTE}
+SELECT date, receipt_id, store_id, sku_id, customer_id, quantity, unit_price, total_value,
+       discount_pct, promo_id, week_start, promo_flag
+FROM clean
+"""
+
+SALES_REJECTS_SQL = f"""
+WITH keyed AS (
+  SELECT date, receipt_id, store_id, sku_id, customer_id, quantity, unit_price, total_value,
+         discount_pct, promo_id, {_QNUM} AS qnum,
+         COALESCE(CAST({_QNUM} AS VARCHAR), '~' || quantity) AS qkey
+  FROM sales_transactions),
+numbered AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY date, receipt_id, store_id, sku_id, customer_id, qkey, unit_price, total_value,
+                   discount_pct, promo_id
+      ORDER BY quantity NULLS FIRST) AS copy_no
+  FROM keyed),
+judged AS (
+  SELECT *, CASE
+      WHEN copy_no > 1 THEN 'duplicate'
+      WHEN date IS NULL OR sku_id IS NULL OR qnum IS NULL OR total_value IS NULL
+           OR isnan(total_value) THEN 'incomplete'
+      WHEN qnum <= 0 THEN 'not_positive_quantity'
+      WHEN total_value < 0 THEN 'negative_value' END AS reason
+  FROM numbered)
+SELECT date, receipt_id, store_id, sku_id, customer_id, quantity, unit_price, total_value,
+       discount_pct, promo_id, reason
+FROM judged WHERE reason IS NOT NULL
+"""

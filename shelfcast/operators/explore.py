@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas as S
 from shelfcast.functions import iso_week
+from shelfcast.operators.rollups import WEEKLY_CTE
 
 
 def weekly_trend(weekly: DataFrame) -> DataFrame:
@@ -79,3 +80,51 @@ def seasonality(weekly: DataFrame) -> DataFrame:
             .groupBy("week_of_year")
             .agg(F.sum("units_sold").alias("total_units"),
                  F.avg("units_sold").alias("avg_sku_week_units")))
+
+
+# Reference SQL (DuckDB) for the exploration queries, used by the tests.
+WEEKLY_TREND_SQL = f"""
+WITH {WEEKLY_CTE}
+SELECT week_start, sum(units_sold) AS units_sold, sum(revenue) AS revenue,
+       count(DISTINCT sku_id) AS active_skus
+FROM weekly GROUP BY week_start
+"""
+
+TOP_SKUS_SQL = f"""
+WITH {WEEKLY_CTE}
+SELECT sku_id, units_sold, revenue,
+       CAST(row_number() OVER (ORDER BY revenue DESC, sku_id) AS INTEGER) AS revenue_rank
+FROM (SELECT sku_id, sum(units_sold) AS units_sold, sum(revenue) AS revenue
+      FROM weekly GROUP BY sku_id)
+QUALIFY revenue_rank <= 20
+"""
+
+RECENT_CTE = f"""
+{WEEKLY_CTE},
+recent AS (
+  SELECT * FROM weekly
+  WHERE week_start > CAST((SELECT max(week_start) FROM weekly) - INTERVAL 91 DAY AS DATE)),
+recent_demand AS (
+  SELECT sku_id, sum(units_sold) AS recent_units, sum(revenue) AS recent_revenue
+  FROM recent GROUP BY sku_id)
+"""
+
+RECENT_WEEKS_SQL = f"WITH {RECENT_CTE} SELECT * FROM recent"
+
+RECENT_SKU_DEMAND_SQL = f"WITH {RECENT_CTE} SELECT * FROM recent_demand"
+
+SLOW_MOVERS_SQL = f"""
+WITH {RECENT_CTE}
+SELECT f.sku_id, f.flag, f.flagged_on, COALESCE(r.recent_units, 0.0) AS recent_units,
+       COALESCE(r.recent_revenue, 0.0) AS recent_revenue
+FROM (SELECT DISTINCT sku_id, flag, flagged_on FROM sku_inventory_flags) f
+LEFT JOIN recent_demand r USING (sku_id)
+WHERE f.flag = 'SLOW_MOVER'
+"""
+
+SEASONALITY_SQL = f"""
+WITH {WEEKLY_CTE}
+SELECT CAST(week(week_start) AS INTEGER) AS week_of_year, sum(units_sold) AS total_units,
+       avg(units_sold) AS avg_sku_week_units
+FROM weekly GROUP BY 1
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas as S
 from shelfcast.functions import iso_week, yearly_cosine, yearly_sine
+from shelfcast.operators.panel import PANEL_CTE
 
 HISTORY_WEEKS = 52
 
@@ -186,3 +187,59 @@ def seasonal_naive_forecast(state: DataFrame, cutoff, horizon: int = 8) -> DataF
                                  F.lit(0.0)).alias("prediction"))
              for k in range(1, horizon + 1)]
     return state.select("sku_id", F.inline(F.array(*items))).select("week_start", "sku_id", "prediction")
+
+
+# Reference SQL (DuckDB) for the forecasting queries, used by the tests. The
+# recursion runs as a recursive CTE over per-SKU history lists.
+_LATEST = "(SELECT max(week_start) FROM calendar)"
+
+HISTORY_CTE = f"""
+{PANEL_CTE},
+hist AS (
+  SELECT sku_id, first(category_code) AS category_code,
+         COALESCE(list(units_sold ORDER BY week_start)
+                  FILTER (WHERE week_start <= {_LATEST} AND week_start > {_LATEST} - 364),
+                  []::DOUBLE[]) AS history
+  FROM panel GROUP BY sku_id)
+"""
+
+HISTORY_STATE_SQL = f"WITH {HISTORY_CTE} SELECT sku_id, category_code, history FROM hist"
+
+STEP_FEATURES_SQL = f"""
+WITH {HISTORY_CTE}
+SELECT CAST({_LATEST} + 7 AS DATE) AS week_start, sku_id,
+       COALESCE(history[-1], 0.0) AS lag1, COALESCE(history[-2], 0.0) AS lag2,
+       COALESCE(history[-4], 0.0) AS lag4, COALESCE(history[-13], 0.0) AS lag13,
+       COALESCE(history[-26], 0.0) AS lag26, COALESCE(history[-52], 0.0) AS lag52,
+       COALESCE(list_avg(history[-4:]), 0.0) AS roll4,
+       COALESCE(list_avg(history[-13:]), 0.0) AS roll13,
+       COALESCE(list_avg(history[-52:]), 0.0) AS roll52,
+       sin(2 * pi() * week({_LATEST} + 7) / 52) AS sin52,
+       cos(2 * pi() * week({_LATEST} + 7) / 52) AS cos52,
+       category_code
+FROM hist
+"""
+
+SEASONAL_NAIVE_FORECAST_CTE = f"""
+{PANEL_CTE},
+horizon AS (SELECT CAST({_LATEST} + CAST(7 * k AS INTEGER) AS DATE) AS week_start FROM range(1, 9) t(k)),
+naive_forecast AS (
+  SELECT h.week_start, m.sku_id, COALESCE(p.units_sold, 0.0) AS prediction
+  FROM horizon h JOIN master m ON TRUE
+  LEFT JOIN panel p ON p.sku_id = m.sku_id AND p.week_start = h.week_start - 364)
+"""
+
+SEASONAL_NAIVE_FORECAST_SQL = f"WITH {SEASONAL_NAIVE_FORECAST_CTE} SELECT * FROM naive_forecast"
+
+FIXED_WEIGHT_RECURSIVE_FORECAST_SQL = f"""
+WITH RECURSIVE {HISTORY_CTE},
+steps(k, sku_id, h, prediction) AS (
+  SELECT 0, sku_id, history, CAST(NULL AS DOUBLE) FROM hist
+  UNION ALL
+  SELECT k + 1, sku_id, list_concat(h, [p])[-52:], p FROM (
+    SELECT k, sku_id, h,
+           greatest(0.0, 0.25 * COALESCE(h[-1], 0.0) + 0.25 * COALESCE(h[-52], 0.0)
+                         + 0.5 * COALESCE(list_avg(h[-4:]), 0.0)) AS p
+    FROM steps WHERE k < 8))
+SELECT CAST({_LATEST} + CAST(7 * k AS INTEGER) AS DATE) AS week_start, sku_id, prediction FROM steps WHERE k > 0
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas as S
 from shelfcast.functions import iso_week, yearly_cosine, yearly_sine
+from shelfcast.operators.rollups import WEEKLY_CTE
 
 
 def week_step():
@@ -156,3 +157,82 @@ def training_frame(features: DataFrame) -> DataFrame:
 def seasonal_naive(features: DataFrame) -> DataFrame:
     """Per panel row: the same SKU's units 52 weeks earlier, 0 before the calendar."""
     return features.select("week_start", "sku_id", "units_sold", "naive52")
+
+
+# Reference SQL (DuckDB) for the panel and feature queries, used by the tests.
+PANEL_CTE = f"""
+{WEEKLY_CTE},
+calendar AS (
+  SELECT CAST(ws AS DATE) AS week_start FROM (
+    SELECT unnest(generate_series(CAST(min(week_start) AS TIMESTAMP),
+                                  CAST(max(week_start) AS TIMESTAMP), INTERVAL 7 DAY)) AS ws
+    FROM weekly)),
+codes AS (
+  SELECT category, CAST(row_number() OVER (ORDER BY category) - 1 AS INTEGER) AS category_code
+  FROM (SELECT DISTINCT category FROM sku_master WHERE category IS NOT NULL)
+  UNION ALL
+  SELECT NULL, -1 WHERE EXISTS (SELECT 1 FROM sku_master WHERE category IS NULL)),
+master AS (
+  SELECT m.sku_id, m.category, COALESCE(k.category_code, -1) AS category_code
+  FROM (SELECT sku_id, first(category) AS category FROM sku_master
+        WHERE sku_id IS NOT NULL GROUP BY sku_id) m
+  LEFT JOIN codes k ON k.category IS NOT DISTINCT FROM m.category),
+weeks AS (SELECT list(week_start) AS all_weeks FROM calendar),
+panel AS (
+  SELECT g.week_start, g.sku_id, COALESCE(w.units_sold, 0.0) AS units_sold,
+         COALESCE(w.revenue, 0.0) AS revenue, g.category, g.category_code
+  FROM (SELECT unnest(all_weeks) AS week_start, sku_id, category, category_code
+        FROM master JOIN weeks ON TRUE) g
+  LEFT JOIN weekly w ON w.week_start = g.week_start AND w.sku_id = g.sku_id),
+features AS (
+  SELECT *,
+    lag(units_sold, 1) OVER w AS lag1, lag(units_sold, 2) OVER w AS lag2,
+    lag(units_sold, 4) OVER w AS lag4, lag(units_sold, 13) OVER w AS lag13,
+    lag(units_sold, 26) OVER w AS lag26, lag(units_sold, 52) OVER w AS lag52,
+    CASE WHEN count(units_sold) OVER w4 = 4 THEN avg(units_sold) OVER w4 END AS roll4,
+    CASE WHEN count(units_sold) OVER w13 = 13 THEN avg(units_sold) OVER w13 END AS roll13,
+    CASE WHEN count(units_sold) OVER w52 = 52 THEN avg(units_sold) OVER w52 END AS roll52,
+    sin(2 * pi() * week(week_start) / 52) AS sin52,
+    cos(2 * pi() * week(week_start) / 52) AS cos52
+  FROM panel
+  WINDOW w AS (PARTITION BY sku_id ORDER BY week_start),
+         w4 AS (PARTITION BY sku_id ORDER BY week_start ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING),
+         w13 AS (PARTITION BY sku_id ORDER BY week_start ROWS BETWEEN 13 PRECEDING AND 1 PRECEDING),
+         w52 AS (PARTITION BY sku_id ORDER BY week_start ROWS BETWEEN 52 PRECEDING AND 1 PRECEDING)),
+training AS (
+  SELECT week_start, sku_id, units_sold, lag1, lag2, lag4, lag13, lag26, lag52,
+         roll4, roll13, roll52, sin52, cos52, category_code
+  FROM features
+  WHERE lag1 IS NOT NULL AND lag2 IS NOT NULL AND lag4 IS NOT NULL AND lag13 IS NOT NULL
+    AND lag26 IS NOT NULL AND lag52 IS NOT NULL AND roll4 IS NOT NULL AND roll13 IS NOT NULL
+    AND roll52 IS NOT NULL AND sin52 IS NOT NULL AND cos52 IS NOT NULL
+    AND category_code IS NOT NULL),
+naive AS (
+  SELECT p.week_start, p.sku_id, p.units_sold, COALESCE(q.units_sold, 0.0) AS naive52
+  FROM panel p LEFT JOIN panel q ON q.sku_id = p.sku_id AND q.week_start = p.week_start - 364)
+"""
+
+WEEK_CALENDAR_SQL = f"WITH {PANEL_CTE} SELECT week_start FROM calendar"
+
+DENSE_PANEL_SQL = f"WITH {PANEL_CTE} SELECT week_start, sku_id, units_sold, revenue, category FROM panel"
+
+CALENDAR_FEATURES_SQL = f"""
+WITH {PANEL_CTE}
+SELECT week_start, CAST(week(week_start) AS INTEGER) AS week_of_year,
+       CAST(month(week_start) AS INTEGER) AS month,
+       sin(2 * pi() * week(week_start) / 52) AS sin52, cos(2 * pi() * week(week_start) / 52) AS cos52
+FROM calendar
+"""
+
+CATEGORY_CODES_SQL = f"WITH {PANEL_CTE} SELECT category, category_code FROM codes"
+
+LAG_FEATURES_SQL = f"""
+WITH {PANEL_CTE}
+SELECT week_start, sku_id, lag1, lag2, lag4, lag13, lag26, lag52 FROM features
+"""
+
+ROLLING_MEANS_SQL = f"WITH {PANEL_CTE} SELECT week_start, sku_id, roll4, roll13, roll52 FROM features"
+
+TRAINING_FRAME_SQL = f"WITH {PANEL_CTE} SELECT * FROM training"
+
+SEASONAL_NAIVE_SQL = f"WITH {PANEL_CTE} SELECT * FROM naive"

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from shelfcast import schemas as S
 from shelfcast.functions import hours_between
-from shelfcast.operators.cleaning import dedupe_table
+from shelfcast.operators.cleaning import CLEAN_SALES_CTE, dedupe_table
 
 PROFILE_COLUMNS = ("dataset", "rows", "columns", "duplicate_rows", "missing_cells")
 
@@ -169,3 +169,105 @@ def late_sales_by_week(clean: DataFrame, grace_days: int = 8) -> DataFrame:
                  F.count(F.when(late, 1)).cast("bigint").alias("late_lines"),
                  F.coalesce(F.sum(F.when(late, F.col("quantity"))), F.lit(0.0)).alias("late_units"),
                  F.max(hours_between(week_end, F.col("loaded_at"))).alias("max_delay_hours")))
+
+
+# Reference SQL (DuckDB) for the quality queries, used by the tests.
+# Stored columns of each side table; a trailing '*' marks a double column,
+# where NaN counts as a missing cell.
+SIDE_TABLE_COLUMNS = {
+    "sku_master": ("sku_id", "sku_name", "category", "brand", "unit_price*", "cost_price*",
+                   "pack_size", "launch_date"),
+    "inventory_snapshot": ("store_id", "sku_id", "stock_on_hand", "reorder_point", "safety_stock",
+                           "snapshot_date"),
+    "store_master": ("store_id", "store_name", "city", "region", "store_format", "open_date",
+                     "floor_sqft*"),
+    "customer_master": ("customer_id", "segment", "city", "signup_date", "loyalty_tier",
+                        "loyalty_points"),
+    "promotions": ("promo_id", "promo_name", "promo_type", "discount_pct*", "start_date",
+                   "end_date", "channel"),
+    "sku_inventory_flags": ("sku_id", "flag", "flagged_on"),
+}
+
+
+def _missing_sql(columns) -> str:
+    terms = []
+    for c in columns:
+        if c.endswith("*"):
+            terms.append(f"CAST(({c[:-1]} IS NULL OR isnan({c[:-1]})) AS BIGINT)")
+        else:
+            terms.append(f"CAST({c} IS NULL AS BIGINT)")
+    return " + ".join(terms)
+
+
+PROFILE_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS dataset, count(*) AS rows, CAST({len(cols)} AS BIGINT) AS columns, "
+    f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS duplicate_rows, "
+    f"CAST(COALESCE(sum({_missing_sql(cols)}), 0) AS BIGINT) AS missing_cells FROM {t}"
+    for t, cols in SIDE_TABLE_COLUMNS.items())
+
+_ORPHAN_CTE = """
+inv AS (SELECT DISTINCT * FROM inventory_snapshot),
+flg AS (SELECT DISTINCT * FROM sku_inventory_flags),
+parent_skus AS (SELECT DISTINCT CAST(sku_id AS VARCHAR) AS k FROM sku_master),
+parent_stores AS (SELECT DISTINCT CAST(store_id AS VARCHAR) AS k FROM store_master),
+orphans AS (
+  SELECT 'inventory_sku' AS check_name, count(*) AS child_rows,
+         count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM parent_skus p
+                                            WHERE p.k IS NOT DISTINCT FROM inv.sku_id)) AS orphan_rows
+  FROM inv
+  UNION ALL
+  SELECT 'inventory_store', count(*),
+         count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM parent_stores p
+                                            WHERE p.k IS NOT DISTINCT FROM inv.store_id))
+  FROM inv
+  UNION ALL
+  SELECT 'flag_sku', count(*),
+         count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM parent_skus p
+                                            WHERE p.k IS NOT DISTINCT FROM flg.sku_id))
+  FROM flg)
+"""
+
+ORPHAN_KEYS_SQL = f"WITH {_ORPHAN_CTE} SELECT * FROM orphans"
+
+DATA_QUALITY_REPORT_SQL = f"WITH {_ORPHAN_CTE} " + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS dataset, count(*) AS rows, CAST({len(cols)} AS BIGINT) AS columns, "
+    f"(SELECT count(*) FROM {t}) - count(*) AS duplicate_rows, "
+    f"CAST(COALESCE(sum({_missing_sql(cols)}), 0) AS BIGINT) AS missing_cells "
+    f"FROM (SELECT DISTINCT * FROM {t})"
+    for t, cols in SIDE_TABLE_COLUMNS.items()) + """
+UNION ALL
+SELECT 'inventory_fk_check', max(child_rows), 0, 0, CAST(sum(orphan_rows) AS BIGINT)
+FROM orphans WHERE check_name IN ('inventory_sku', 'inventory_store')
+UNION ALL
+SELECT 'flag_fk_check', child_rows, 0, 0, orphan_rows FROM orphans WHERE check_name = 'flag_sku'
+"""
+
+_SALES_KEY_MASTERS = (("sku_id", "sku_master"), ("store_id", "store_master"),
+                      ("customer_id", "customer_master"), ("promo_id", "promotions"))
+
+SALES_ORPHAN_KEYS_SQL = f"""
+WITH {CLEAN_SALES_CTE},
+checked AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT '{k}' AS check_name, c.{k} AS key, c.quantity, m.k IS NULL AS orphan "
+    f"FROM clean c LEFT JOIN (SELECT DISTINCT {k} AS k FROM {t} WHERE {k} IS NOT NULL) m "
+    f"ON c.{k} = m.k WHERE c.{k} IS NOT NULL"
+    for k, t in _SALES_KEY_MASTERS) + """)
+SELECT n.check_name, count(key) AS rows_checked,
+       count(key) FILTER (WHERE orphan) AS orphan_rows,
+       COALESCE(sum(quantity) FILTER (WHERE orphan), 0.0) AS orphan_units,
+       count(DISTINCT key) FILTER (WHERE orphan) AS orphan_keys
+FROM (VALUES ('sku_id'), ('store_id'), ('customer_id'), ('promo_id')) n(check_name)
+LEFT JOIN checked USING (check_name)
+GROUP BY n.check_name
+"""
+
+LATE_SALES_BY_WEEK_SQL = f"""
+WITH {CLEAN_SALES_CTE}
+SELECT week_start, count(*) AS lines,
+       count(*) FILTER (WHERE loaded_at >= week_start + INTERVAL 8 DAY) AS late_lines,
+       COALESCE(sum(quantity) FILTER (WHERE loaded_at >= week_start + INTERVAL 8 DAY), 0.0) AS late_units,
+       max(epoch_us(loaded_at) - epoch_us(CAST(week_start + INTERVAL 7 DAY AS TIMESTAMP)))
+         / 3600000000.0 AS max_delay_hours
+FROM clean GROUP BY week_start
+"""

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast import schemas as S
+from shelfcast.operators.forecast import SEASONAL_NAIVE_FORECAST_CTE
+from shelfcast.operators.rollups import STOCK_CTE
 
 RISK_INPUT_COLUMNS = S.RISK_COLUMNS[:11]
 MEASURE_COLUMNS = ("sku_id",) + S.RISK_COLUMNS[11:20]
@@ -142,3 +144,99 @@ def flag_action_crosstab(risk: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("sku_count"),
                  F.sum("sales_at_risk").alias("sales_at_risk"),
                  F.sum("capital_locked").alias("capital_locked")))
+
+
+# Reference SQL (DuckDB) for the risk queries over the seasonal-naive
+# forecast, used by the tests.
+RISK_CTE = f"""
+{SEASONAL_NAIVE_FORECAST_CTE},
+{STOCK_CTE},
+totals AS (
+  SELECT sku_id, sum(prediction) AS forecast_8w_units, avg(prediction) AS avg_weekly_forecast
+  FROM naive_forecast GROUP BY sku_id),
+product AS (SELECT DISTINCT sku_id, sku_name, category, unit_price, cost_price FROM sku_master),
+inputs AS (
+  SELECT t.sku_id,
+         COALESCE(t.forecast_8w_units, 0.0) AS forecast_8w_units,
+         COALESCE(t.avg_weekly_forecast, 0.0) AS avg_weekly_forecast,
+         COALESCE(CAST(s.stock_on_hand AS DOUBLE), 0.0) AS stock_on_hand,
+         COALESCE(CAST(s.reorder_point AS DOUBLE), 0.0) AS reorder_point,
+         COALESCE(CAST(s.safety_stock AS DOUBLE), 0.0) AS safety_stock,
+         s.stores_with_inventory AS stores, p.sku_name, p.category,
+         COALESCE(p.unit_price, 0.0) AS unit_price, COALESCE(p.cost_price, 0.0) AS cost_price
+  FROM totals t LEFT JOIN stock s USING (sku_id) LEFT JOIN product p USING (sku_id)),
+measured AS (
+  SELECT *,
+         greatest(forecast_8w_units - stock_on_hand, 0.0) AS stockout_gap_units,
+         greatest(stock_on_hand - (forecast_8w_units + safety_stock), 0.0) AS overstock_excess_units,
+         (stock_on_hand < reorder_point OR forecast_8w_units > stock_on_hand) AS stockout_high,
+         stock_on_hand > forecast_8w_units + safety_stock AS overstock_high,
+         least(100.0, 100.0 * forecast_8w_units / greatest(stock_on_hand, 1.0)) AS stockout_risk_pct,
+         stock_on_hand / greatest(forecast_8w_units, 1.0) AS overstock_ratio
+  FROM inputs),
+flagged AS (
+  SELECT sku_id,
+         CAST(max(flag = 'STOCKOUT_RISK') AS INTEGER) AS risk_flag_source,
+         CAST(max(flag = 'SLOW_MOVER') AS INTEGER) AS slow_mover_flag
+  FROM sku_inventory_flags GROUP BY sku_id),
+membership AS (
+  SELECT t.sku_id, COALESCE(f.risk_flag_source, 0) AS risk_flag_source,
+         COALESCE(f.slow_mover_flag, 0) AS slow_mover_flag
+  FROM totals t LEFT JOIN flagged f USING (sku_id)),
+risk AS (
+  SELECT m.sku_id, forecast_8w_units, avg_weekly_forecast, stock_on_hand, reorder_point,
+         safety_stock, stores, sku_name, category, unit_price, cost_price, stockout_gap_units,
+         overstock_excess_units, stockout_high, overstock_high, stockout_risk_pct, overstock_ratio,
+         CASE WHEN stockout_high AND overstock_high THEN 'Watch / volatile'
+              WHEN stockout_high THEN 'Reorder now'
+              WHEN overstock_high THEN 'Markdown / clear'
+              ELSE 'Healthy' END AS action,
+         stockout_gap_units * unit_price AS sales_at_risk,
+         overstock_excess_units * cost_price AS capital_locked,
+         b.risk_flag_source, b.slow_mover_flag,
+         stockout_gap_units * unit_price + overstock_excess_units * cost_price AS priority_value
+  FROM measured m JOIN membership b USING (sku_id))
+"""
+
+FORECAST_TOTALS_SQL = f"WITH {RISK_CTE} SELECT * FROM totals"
+
+RISK_INPUTS_SQL = f"WITH {RISK_CTE} SELECT * FROM inputs"
+
+RISK_MEASURES_SQL = f"""
+WITH {RISK_CTE}
+SELECT sku_id, stockout_gap_units, overstock_excess_units, stockout_high, overstock_high,
+       stockout_risk_pct, overstock_ratio, action, sales_at_risk, capital_locked
+FROM risk
+"""
+
+FLAG_MEMBERSHIP_SQL = f"WITH {RISK_CTE} SELECT * FROM membership"
+
+SKU_RISK_SCORING_SQL = f"WITH {RISK_CTE} SELECT * FROM risk"
+
+ACTION_SUMMARY_SQL = f"WITH {RISK_CTE} SELECT action, count(*) AS sku_count FROM risk GROUP BY action"
+
+IMPACT_SUMMARY_SQL = f"""
+WITH {RISK_CTE}
+SELECT COALESCE(sum(sales_at_risk), 0.0) AS total_sales_at_risk,
+       COALESCE(sum(capital_locked), 0.0) AS total_capital_locked,
+       count(*) FILTER (WHERE action = 'Reorder now') AS reorder_now_skus,
+       count(*) FILTER (WHERE action = 'Markdown / clear') AS markdown_clear_skus,
+       count(*) FILTER (WHERE action = 'Watch / volatile') AS watch_skus,
+       count(*) FILTER (WHERE action = 'Healthy') AS healthy_skus
+FROM risk
+"""
+
+TOP_PRIORITY_SKUS_SQL = f"""
+WITH {RISK_CTE}
+SELECT sku_id, sku_name, forecast_8w_units, stock_on_hand, stockout_gap_units, sales_at_risk,
+       capital_locked, action,
+       CAST(row_number() OVER (ORDER BY priority_value DESC, sku_id) AS INTEGER) AS priority_rank
+FROM risk QUALIFY priority_rank <= 10
+"""
+
+FLAG_ACTION_CROSSTAB_SQL = f"""
+WITH {RISK_CTE}
+SELECT risk_flag_source, slow_mover_flag, action, count(*) AS sku_count,
+       sum(sales_at_risk) AS sales_at_risk, sum(capital_locked) AS capital_locked
+FROM risk GROUP BY risk_flag_source, slow_mover_flag, action
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import schemas as S
-from shelfcast.operators.cleaning import dedupe_table
+from shelfcast.operators.cleaning import CLEAN_SALES_CTE, dedupe_table
 
 # Relative standard deviation for the sketch-based distinct counts: at 0.02
 # the HyperLogLog++ error stays well inside 5% for practically every group.
@@ -77,3 +77,31 @@ def inventory_by_sku(inventory: DataFrame) -> DataFrame:
 def anomaly_flags(flags: DataFrame) -> DataFrame:
     """Supplied SKU flags without exact duplicate rows, values unchanged."""
     return dedupe_table(flags)
+
+
+# Reference SQL (DuckDB) for the rollups, used by the tests.
+WEEKLY_CTE = f"""
+{CLEAN_SALES_CTE},
+weekly AS (
+  SELECT week_start, sku_id, sum(quantity) AS units_sold, sum(total_value) AS revenue,
+         avg(unit_price) AS avg_unit_price, avg(discount_pct) AS avg_discount_pct,
+         CAST(avg(promo_flag) AS DOUBLE) AS promo_txn_share,
+         count(DISTINCT receipt_id) AS transactions, count(DISTINCT customer_id) AS customers,
+         count(DISTINCT store_id) AS stores
+  FROM clean GROUP BY week_start, sku_id)
+"""
+
+WEEKLY_SKU_DEMAND_SQL = f"WITH {WEEKLY_CTE} SELECT * FROM weekly"
+
+STOCK_CTE = """
+stock AS (
+  SELECT sku_id, count(DISTINCT store_id) AS stores_with_inventory,
+         CAST(COALESCE(sum(stock_on_hand), 0) AS BIGINT) AS stock_on_hand,
+         CAST(COALESCE(sum(reorder_point), 0) AS BIGINT) AS reorder_point,
+         CAST(COALESCE(sum(safety_stock), 0) AS BIGINT) AS safety_stock
+  FROM (SELECT DISTINCT * FROM inventory_snapshot) WHERE sku_id IS NOT NULL GROUP BY sku_id)
+"""
+
+INVENTORY_BY_SKU_SQL = f"WITH {STOCK_CTE} SELECT * FROM stock"
+
+ANOMALY_FLAGS_SQL = "SELECT DISTINCT sku_id, flag, flagged_on FROM sku_inventory_flags"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast import schemas as S
-from shelfcast.operators.risk import risk_order
+from shelfcast.operators.risk import RISK_CTE, risk_order
 
 
 def category_list(sku_master: DataFrame) -> DataFrame:
@@ -95,3 +95,53 @@ def sku_scorecard(risk: DataFrame, forecast: DataFrame, skus: DataFrame | None =
         "sku_id", "forecast_8w_units", "stock_on_hand", "action", "sales_at_risk", "capital_locked",
         F.coalesce(F.col("forecast"),
                    F.array().cast("array<struct<week_start:date,prediction:double>>")).alias("forecast"))
+
+
+# Reference SQL (DuckDB) for the planning views, used by the tests. Single
+# views use category 'Snacks' where a category is chosen.
+CATEGORY_LIST_SQL = "SELECT DISTINCT category FROM sku_master WHERE category IS NOT NULL"
+
+RISK_VIEW_SQL = f"WITH {RISK_CTE} SELECT * FROM risk WHERE category = 'Snacks'"
+
+SKU_LIST_SQL = f"WITH {RISK_CTE} SELECT DISTINCT sku_id FROM risk WHERE category = 'Snacks'"
+
+_KPIS_SQL = """count(*) AS skus_in_view,
+       COALESCE(sum(sales_at_risk), 0.0) / 1000000.0 AS sales_at_risk_m,
+       COALESCE(sum(capital_locked), 0.0) / 1000000.0 AS capital_locked_m,
+       count(*) FILTER (WHERE action = 'Reorder now') AS reorder_now"""
+
+VIEW_KPIS_SQL = f"WITH {RISK_CTE} SELECT {_KPIS_SQL} FROM risk"
+
+CATEGORY_KPIS_SQL = f"WITH {RISK_CTE} SELECT category, {_KPIS_SQL} FROM risk GROUP BY category"
+
+VIEW_ACTION_COUNTS_SQL = f"""
+WITH {RISK_CTE} SELECT action, count(*) AS count FROM risk WHERE category = 'Snacks' GROUP BY action
+"""
+
+DECISION_LIST_SQL = f"""
+WITH {RISK_CTE}
+SELECT sku_id, sku_name, category, forecast_8w_units, stock_on_hand, sales_at_risk,
+       capital_locked, action,
+       CAST(row_number() OVER (ORDER BY priority_value DESC, sku_id) AS INTEGER) AS position
+FROM risk QUALIFY position <= 50
+"""
+
+SKU_SERIES_SQL = f"""
+WITH {RISK_CTE},
+recent AS (
+  SELECT * FROM weekly
+  WHERE week_start > CAST((SELECT max(week_start) FROM weekly) - INTERVAL 91 DAY AS DATE))
+SELECT sku_id, 'actual' AS kind, week_start, units_sold AS units FROM recent
+UNION ALL
+SELECT sku_id, 'forecast', week_start, prediction FROM naive_forecast
+"""
+
+SKU_SCORECARD_SQL = f"""
+WITH {RISK_CTE}
+SELECT r.sku_id, r.forecast_8w_units, r.stock_on_hand, r.action, r.sales_at_risk, r.capital_locked,
+       f.forecast
+FROM risk r LEFT JOIN (
+  SELECT sku_id, list(struct_pack(week_start := week_start, prediction := prediction)
+                      ORDER BY week_start) AS forecast
+  FROM naive_forecast GROUP BY sku_id) f USING (sku_id)
+"""
