@@ -120,8 +120,9 @@ def _reject_reason(row_qty_text: Column) -> Column:
 def sales_rejects(sales: DataFrame, chunk_rows: int = COPY_CHUNK_ROWS) -> DataFrame:
     """Every stored sales line that ``clean_sales`` removes, with its reason.
 
-    Of each group of copies one line goes on (the one whose quantity text
-    sorts first) and every other copy is rejected as 'duplicate'. The line
+    Of each group of copies one line goes on: the copy that landed first
+    (earliest ``loaded_at`` when the input has it), ties broken by the
+    quantity text; every other copy is rejected as 'duplicate'. The line
     that goes on is rejected as 'incomplete', 'not_positive_quantity' or
     'negative_value', tested in that order, or reaches the clean table.
 
@@ -130,12 +131,15 @@ def sales_rejects(sales: DataFrame, chunk_rows: int = COPY_CHUNK_ROWS) -> DataFr
     group with more than ``chunk_rows`` copies is first cut into chunks that
     are spread over tasks.
     """
-    stored = sales.select(*S.SALES_COLUMNS)
+    landed = F.col("loaded_at") if "loaded_at" in sales.columns else F.lit(None).cast("timestamp_ntz")
+    stored = sales.select(*S.SALES_COLUMNS, landed.alias("_landed_at"))
     variants = (stored.withColumn(_QKEY, number_key(F.col("quantity")))
-                .groupBy(*S.SALES_COLUMNS, _QKEY).agg(F.count("*").alias("_copies")))
+                .groupBy(*S.SALES_COLUMNS, _QKEY)
+                .agg(F.count("*").alias("_copies"), F.min("_landed_at").alias("_landed")))
     group = Window.partitionBy(*DEDUPE_KEY)
-    variants = variants.withColumn("_keeper_text", F.min("quantity").over(group))
-    is_keeper = F.col("quantity").eqNullSafe(F.col("_keeper_text"))
+    first = F.struct(F.col("_landed"), F.col("quantity"))
+    variants = variants.withColumn("_keeper", F.min(first).over(group))
+    is_keeper = first.eqNullSafe(F.col("_keeper"))
     variants = variants.withColumn(
         "_extra", F.col("_copies") - F.when(is_keeper, F.lit(1)).otherwise(F.lit(0)))
 
@@ -143,21 +147,29 @@ def sales_rejects(sales: DataFrame, chunk_rows: int = COPY_CHUNK_ROWS) -> DataFr
                       .withColumn("reason", _reject_reason(F.col("quantity")))
                       .filter(F.col("reason").isNotNull())
                       .select(*S.SALES_COLUMNS, "reason"))
+    return keeper_rejects.unionByName(regenerate_copies(
+        variants.filter(F.col("_extra") > 0), "_extra", chunk_rows)
+        .select(*S.SALES_COLUMNS, F.lit("duplicate").alias("reason")))
 
-    dups = variants.filter(F.col("_extra") > 0)
-    few = (dups.filter(F.col("_extra") <= chunk_rows)
-           .withColumn("_n", F.col("_extra")))
-    many = (dups.filter(F.col("_extra") > chunk_rows)
+
+def regenerate_copies(df: DataFrame, count_col: str, chunk_rows: int = COPY_CHUNK_ROWS) -> DataFrame:
+    """Repeat each row ``count_col`` times, spreading very large counts over tasks.
+
+    Rows with more than ``chunk_rows`` copies are first cut into chunks of
+    at most ``chunk_rows``; the chunks are hash-distributed before each is
+    expanded, so no task generates more than ``chunk_rows`` copies of a row.
+    """
+    few = df.filter(F.col(count_col) <= chunk_rows).withColumn("_n", F.col(count_col))
+    many = (df.filter(F.col(count_col) > chunk_rows)
             .withColumn("_chunk", F.explode(F.sequence(
-                F.lit(0).cast("bigint"), F.floor((F.col("_extra") - 1) / chunk_rows).cast("bigint"))))
+                F.lit(0).cast("bigint"), F.floor((F.col(count_col) - 1) / chunk_rows).cast("bigint"))))
             .withColumn("_n", F.least(F.lit(chunk_rows).cast("bigint"),
-                                      F.col("_extra") - F.col("_chunk") * chunk_rows))
+                                      F.col(count_col) - F.col("_chunk") * chunk_rows))
             .repartition("_chunk", *S.SALES_COLUMNS)
             .drop("_chunk"))
-    copies = (few.unionByName(many)
-              .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))))
-              .select(*S.SALES_COLUMNS, F.lit("duplicate").alias("reason")))
-    return keeper_rejects.unionByName(copies)
+    return (few.unionByName(many)
+            .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))))
+            .drop("_i", "_n"))
 
 
 # Reference SQL (DuckDB) for the cleaning queries, used by the tests. Copies
@@ -205,14 +217,14 @@ FROM clean
 SALES_REJECTS_SQL = f"""
 WITH keyed AS (
   SELECT date, receipt_id, store_id, sku_id, customer_id, quantity, unit_price, total_value,
-         discount_pct, promo_id, {_QNUM} AS qnum,
+         discount_pct, promo_id, loaded_at, {_QNUM} AS qnum,
          COALESCE(CAST({_QNUM} AS VARCHAR), '~' || quantity) AS qkey
   FROM sales_transactions),
 numbered AS (
   SELECT *, row_number() OVER (
       PARTITION BY date, receipt_id, store_id, sku_id, customer_id, qkey, unit_price, total_value,
                    discount_pct, promo_id
-      ORDER BY quantity NULLS FIRST) AS copy_no
+      ORDER BY loaded_at, quantity NULLS FIRST) AS copy_no
   FROM keyed),
 judged AS (
   SELECT *, CASE

@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from shelfcast import schemas as S
 from shelfcast.operators import backtest, cleaning, explore, forecast, panel, quality, risk, rollups, views
 from shelfcast.operators.model import fit_demand_model as fit_model
+from shelfcast.plans import jobs
 from shelfcast.plans.context import RetailInputs
+from shelfcast.session import new_work_dir
+from shelfcast.sources import outputs as O
 from shelfcast.sources import tables as T
 
 # Category and SKU used by the single-view queries when none is given.
@@ -42,7 +45,7 @@ def clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.sales_rejects(T.load_sales(spark, tables_dir))
+    return cleaning.sales_rejects(T.load_sales(spark, tables_dir, with_loaded_at=True))
 
 
 def weekly_sku_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,3 +334,50 @@ def sku_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     fc = naive_forecast_for(inp)
     scored = risk.sku_risk_scoring(fc, inp.stock, inp.sku_master, inp.flags)
     return views.sku_scorecard(scored, fc, scored.select("sku_id"))
+
+
+# ---------------------------------------------------------------- stage jobs
+#
+# Each job run writes its outputs under a fresh folder in the shared folder
+# named by spark.checkpoint.dir, and returns its main output read back.
+
+
+def _fresh_run(spark: SparkSession, label: str) -> tuple[str, str]:
+    return new_work_dir(spark, label), O.new_run_id()
+
+
+def demand_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, run = _fresh_run(spark, "ingest")
+    return jobs.demand_ingest_job(spark, tables_dir, out, run)
+
+
+def exploration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, run = _fresh_run(spark, "explore")
+    jobs.demand_ingest_job(spark, tables_dir, out, run)
+    return jobs.exploration_job(spark, out, run)
+
+
+def forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, run = _fresh_run(spark, "forecast")
+    jobs.demand_ingest_job(spark, tables_dir, out, run)
+    return jobs.forecast_job(spark, tables_dir, out, run)
+
+
+def risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, run = _fresh_run(spark, "risk")
+    jobs.demand_ingest_job(spark, tables_dir, out, run)
+    jobs.forecast_job(spark, tables_dir, out, run)
+    return jobs.risk_job(spark, tables_dir, out, run)
+
+
+def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.end_to_end_refresh(spark, tables_dir, new_work_dir(spark, "refresh"))
+
+
+def export_outputs_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact stage outputs (risk scored on the seasonal-naive forecast) as CSV files."""
+    out, run = _fresh_run(spark, "export")
+    jobs.demand_ingest_job(spark, tables_dir, out, run)
+    jobs.exploration_job(spark, out, run)
+    jobs.risk_job(spark, tables_dir, out, run, forecast_df=naive_forecast_for(RetailInputs(spark, tables_dir)))
+    return jobs.export_outputs_csv(spark, out, run, f"{out}/csv")

@@ -39,7 +39,7 @@ def output_dir(outputs_dir: str, run_id: str, name: str) -> str:
     return f"{outputs_dir.rstrip('/')}/{run_id}/{name}"
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not path_exists(spark, path):
         return []
     fs, hpath = _hadoop_path(spark, path)
@@ -49,7 +49,7 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
 def latest_whole_attempt(spark: SparkSession, outputs_dir: str, run_id: str, name: str) -> str | None:
     """Path of the newest attempt of an output that committed fully, if any."""
     base = output_dir(outputs_dir, run_id, name)
-    for attempt in reversed(_list_dirs(spark, base)):
+    for attempt in reversed(list_dirs(spark, base)):
         if path_exists(spark, f"{base}/{attempt}/_SUCCESS"):
             return f"{base}/{attempt}"
     return None
@@ -93,7 +93,7 @@ def read_output(spark: SparkSession, outputs_dir: str, run_id: str, name: str,
 
 def latest_run_with(spark: SparkSession, outputs_dir: str, names: list[str]) -> str | None:
     """The newest run id under ``outputs_dir`` that holds whole copies of all ``names``."""
-    for run_id in reversed(_list_dirs(spark, outputs_dir)):
+    for run_id in reversed(list_dirs(spark, outputs_dir)):
         if all(output_complete(spark, outputs_dir, run_id, n) for n in names):
             return run_id
     return None
