@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfcast import schemas as S
 from shelfcast.functions import number_key, parsed_number, week_start
@@ -38,14 +39,16 @@ def _missing_double(c: Column) -> Column:
 
 
 def dedupe_sales(sales: DataFrame) -> DataFrame:
-    """One row per group of copies of a sales line.
+    """One row per group of copies of a sales line, quantity already parsed.
 
     Runs as a hash aggregate with a map-side partial step, so even a line
-    copied a billion times is collapsed before the shuffle. When the input
-    carries ``loaded_at`` the earliest landing time of the copies is kept.
+    copied a billion times is collapsed before the shuffle (the aggregated
+    quantity is the parsed double, which keeps the aggregate hash-based).
+    When the input carries ``loaded_at`` the earliest landing time of the
+    copies is kept.
     """
     keyed = sales.withColumn(_QKEY, number_key(F.col("quantity")))
-    aggs = [F.min("quantity").alias("quantity")]
+    aggs = [F.min(parsed_number(F.col("quantity"))).alias("quantity")]
     if "loaded_at" in sales.columns:
         aggs.append(F.min("loaded_at").alias("loaded_at"))
     out = keyed.groupBy(*DEDUPE_KEY).agg(*aggs).drop(_QKEY)
@@ -54,8 +57,9 @@ def dedupe_sales(sales: DataFrame) -> DataFrame:
 
 def coerce_numbers(sales: DataFrame) -> DataFrame:
     """quantity text becomes a double; non-numbers and NaN become NULL."""
+    text_qty = isinstance(sales.schema["quantity"].dataType, T.StringType)
     return sales.select(*[
-        parsed_number(F.col("quantity")).alias("quantity") if c == "quantity"
+        parsed_number(F.col("quantity")).alias("quantity") if c == "quantity" and text_qty
         else _missing_double(F.col(c)).alias(c) if c in ("unit_price", "total_value", "discount_pct")
         else F.col(c)
         for c in sales.columns
