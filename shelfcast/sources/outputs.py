@@ -23,7 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.tables import _hadoop_path, path_exists
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
+# Headed CSV, quotes escaped by doubling, whitespace kept as stored (keys
+# with a trailing blank are distinct keys).
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def new_run_id() -> str:
@@ -84,7 +87,10 @@ def read_output(spark: SparkSession, outputs_dir: str, run_id: str, name: str,
     if path is None:
         raise FileNotFoundError(f"output {name} of run {run_id} has no complete copy in {outputs_dir}")
     if fmt == "csv":
-        reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+        # NULL is written as an empty unquoted field and empty text as "";
+        # a null marker that never occurs keeps the two apart on reading.
+        reader = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+                  .option("nullValue", "\u0000"))
         if schema is not None:
             reader = reader.schema(schema)
         return reader.csv(path)
