@@ -173,6 +173,12 @@ def recursive_forecast(state: DataFrame, cutoff, scorer, horizon: int = 8) -> Da
     return _stepwise_forecast(state, start, scorer, horizon)
 
 
+def final_forecast(panel: DataFrame, scorer, horizon: int = 8) -> DataFrame:
+    """Forecast ``horizon`` weeks after the panel's latest week from each SKU's history."""
+    latest = panel.agg(F.max("week_start")).first()[0]
+    return recursive_forecast(history_state(panel, latest), latest, scorer, horizon)
+
+
 def seasonal_naive_forecast(state: DataFrame, cutoff, horizon: int = 8) -> DataFrame:
     """Seasonal-naive forecast: week c + 7k gets the SKU's units 364 days earlier.
 

@@ -51,26 +51,64 @@ def risk_inputs(totals: DataFrame, stock: DataFrame, sku_master: DataFrame) -> D
     )
 
 
-def with_risk_measures(r: DataFrame) -> DataFrame:
-    """Add gap, excess, risk conditions and ratios, action and money at stake."""
-    f, h = F.col("forecast_8w_units"), F.col("stock_on_hand")
-    rp, ss = F.col("reorder_point"), F.col("safety_stock")
-    stockout = (h < rp) | (f > h)
-    overstock = h > (f + ss)
-    return r.select(
-        "*",
-        F.greatest(f - h, F.lit(0.0)).alias("stockout_gap_units"),
-        F.greatest(h - (f + ss), F.lit(0.0)).alias("overstock_excess_units"),
-        stockout.alias("stockout_high"),
-        overstock.alias("overstock_high"),
-        F.least(F.lit(100.0), F.lit(100.0) * f / F.greatest(h, F.lit(1.0))).alias("stockout_risk_pct"),
-        (h / F.greatest(f, F.lit(1.0))).alias("overstock_ratio"),
+def _f():
+    return F.col("forecast_8w_units")
+
+
+def _h():
+    return F.col("stock_on_hand")
+
+
+def gap_and_excess(r: DataFrame) -> DataFrame:
+    """Stockout gap max(f - h, 0) and overstock excess max(h - (f + ss), 0).
+
+    Inputs are zero-filled first: ``greatest`` would skip a NULL.
+    """
+    return r.withColumns({
+        "stockout_gap_units": F.greatest(_f() - _h(), F.lit(0.0)),
+        "overstock_excess_units": F.greatest(_h() - (_f() + F.col("safety_stock")), F.lit(0.0)),
+    })
+
+
+def risk_conditions(r: DataFrame) -> DataFrame:
+    """stockout_high: h < rp or f > h; overstock_high: h > f + ss (all strict)."""
+    return r.withColumns({
+        "stockout_high": (_h() < F.col("reorder_point")) | (_f() > _h()),
+        "overstock_high": _h() > (_f() + F.col("safety_stock")),
+    })
+
+
+def risk_ratios(r: DataFrame) -> DataFrame:
+    """stockout_risk_pct = min(100, 100 f / max(h, 1)); overstock_ratio = h / max(f, 1)."""
+    return r.withColumns({
+        "stockout_risk_pct": F.least(F.lit(100.0), F.lit(100.0) * _f() / F.greatest(_h(), F.lit(1.0))),
+        "overstock_ratio": _h() / F.greatest(_f(), F.lit(1.0)),
+    })
+
+
+def recommended_action(r: DataFrame) -> DataFrame:
+    """Both conditions: watch; stockout only: reorder; overstock only: markdown; else healthy."""
+    stockout, overstock = F.col("stockout_high"), F.col("overstock_high")
+    return r.withColumn(
+        "action",
         F.when(stockout & overstock, F.lit(S.ACTION_WATCH))
         .when(stockout, F.lit(S.ACTION_REORDER))
         .when(overstock, F.lit(S.ACTION_MARKDOWN))
-        .otherwise(F.lit(S.ACTION_HEALTHY)).alias("action"),
-    ).withColumn("sales_at_risk", F.col("stockout_gap_units") * F.col("unit_price")) \
-     .withColumn("capital_locked", F.col("overstock_excess_units") * F.col("cost_price"))
+        .otherwise(F.lit(S.ACTION_HEALTHY)))
+
+
+def monetary_impact(r: DataFrame) -> DataFrame:
+    """sales_at_risk = gap x list price; capital_locked = excess x unit cost."""
+    return r.withColumns({
+        "sales_at_risk": F.col("stockout_gap_units") * F.col("unit_price"),
+        "capital_locked": F.col("overstock_excess_units") * F.col("cost_price"),
+    })
+
+
+def with_risk_measures(r: DataFrame) -> DataFrame:
+    """Add gap, excess, risk conditions and ratios, action and money at stake."""
+    return (r.transform(gap_and_excess).transform(risk_conditions).transform(risk_ratios)
+            .transform(recommended_action).transform(monetary_impact))
 
 
 def risk_measures(inputs: DataFrame) -> DataFrame:

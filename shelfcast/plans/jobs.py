@@ -95,11 +95,9 @@ def forecast_job(spark: SparkSession, tables_dir: str, outputs_dir: str, run_id:
         _write(preds, outputs_dir, run_id, "forecast_backtest_predictions")
         _write(backtest.model_backtest_metrics(preds, horizon), outputs_dir, run_id,
                "forecast_backtest_metrics")
-    latest = weekly.agg(F.max("week_start")).first()[0]
     if not O.output_complete(spark, outputs_dir, run_id, "forecast_next_8_weeks"):
         model = fit_demand_model(training, num_categories, model_params)
-        final = forecast.recursive_forecast(forecast.history_state(features, latest), latest,
-                                            model.scorer(), horizon)
+        final = forecast.final_forecast(features, model.scorer(), horizon)
         _write(final, outputs_dir, run_id, "forecast_next_8_weeks")
     return O.read_output(spark, outputs_dir, run_id, "forecast_next_8_weeks")
 
