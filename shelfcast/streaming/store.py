@@ -7,9 +7,9 @@ lines into ``LandedSalesStore.merge``. The store keeps, under one root:
                goes on, with its reject reason or NULL when it is clean)
                and one 'duplicate' row per later copy, partitioned by sale
                week; every row carries the batch and attempt that wrote it;
-* ``weekly/<batch>-<attempt>/``  the weekly SKU demand rows of every week
-               the batch touched, recomputed from all clean lines of those
-               weeks.
+* ``weekly/batch=<n>/attempt=<id>/``  the weekly SKU demand rows of every
+               week the batch touched, recomputed from all clean lines of
+               those weeks.
 
 A merge first appends its lines under a fresh attempt id, then writes its
 weekly rows into a new folder named by batch and attempt. Spark's
@@ -29,6 +29,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfcast import schemas as S
 from shelfcast.functions import number_key, parsed_number, week_start
@@ -39,6 +40,19 @@ from shelfcast.sources.tables import path_exists
 _KEY_COLS = tuple(c for c in S.SALES_COLUMNS if c != "quantity")
 
 
+def cleaning_schema():
+    """Schema of clean sales lines with their landing time."""
+    return T.StructType([
+        T.StructField("date", T.TimestampNTZType()), T.StructField("receipt_id", T.StringType()),
+        T.StructField("store_id", T.StringType()), T.StructField("sku_id", T.StringType()),
+        T.StructField("customer_id", T.StringType()), T.StructField("quantity", T.DoubleType()),
+        T.StructField("unit_price", T.DoubleType()), T.StructField("total_value", T.DoubleType()),
+        T.StructField("discount_pct", T.DoubleType()), T.StructField("promo_id", T.StringType()),
+        T.StructField("week_start", T.DateType()), T.StructField("promo_flag", T.IntegerType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+    ])
+
+
 def _key_match(left: DataFrame, right: DataFrame) -> Column:
     cond = left["_qkey"].eqNullSafe(right["_qkey"])
     for c in _KEY_COLS:
@@ -52,19 +66,26 @@ class LandedSalesStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known_commits: dict[int, str] | None = None
 
     def _path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def commits(self) -> dict[int, str]:
-        """Committed batches and the attempt that committed each."""
-        out = {}
-        base = self._path("weekly")
-        for name in list_dirs(self.spark, base):
-            batch, _, attempt = name.partition("-")
-            if path_exists(self.spark, f"{base}/{name}/_SUCCESS"):
-                out[int(batch)] = attempt
-        return out
+        """Committed batches and the attempt that committed each.
+
+        Listed from storage once per store object, then kept up to date by
+        this object's own merges.
+        """
+        if self._known_commits is None:
+            out = {}
+            base = self._path("weekly")
+            for batch_dir in list_dirs(self.spark, base):
+                for attempt_dir in list_dirs(self.spark, f"{base}/{batch_dir}"):
+                    if path_exists(self.spark, f"{base}/{batch_dir}/{attempt_dir}/_SUCCESS"):
+                        out[int(batch_dir.split("=", 1)[1])] = attempt_dir.split("=", 1)[1]
+            self._known_commits = out
+        return dict(self._known_commits)
 
     def committed_batches(self) -> set[int]:
         return set(self.commits())
@@ -92,7 +113,7 @@ class LandedSalesStore:
         """
         if batch in self.committed_batches():
             return False
-        attempt = uuid.uuid4().hex
+        attempt = "a" + uuid.uuid4().hex  # never all digits, so read back as text
         rows = rows.persist()
         keyed = (rows.select(*S.SALES_COLUMNS, "loaded_at")
                  .withColumn("_qkey", number_key(F.col("quantity")))
@@ -146,16 +167,23 @@ class LandedSalesStore:
             "*", F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt"))
         new_lines.write.mode("append").partitionBy("week_start").parquet(self._path("lines"))
 
-        touched = [w for w in weeks if w is not None]
-        if touched:
-            weekly = rollups.weekly_sku_demand(self._as_clean(self._lines(touched, attempt)))
-        else:
-            weekly = self.spark.createDataFrame([], rollups.weekly_sku_demand(
-                self._as_clean(new_lines)).schema)
-        weekly.write.mode("errorifexists").parquet(f"{self._path('weekly')}/{batch:08d}-{attempt}")
+        self._write_weekly(batch, attempt, [w for w in weeks if w is not None])
         rows.unpersist()
         return True
 
+    def _write_weekly(self, batch: int, attempt: str, touched: list) -> None:
+        """Recompute the touched weeks and write them; the write's marker commits the batch."""
+        lines = self._lines(touched, attempt) if touched else None
+        if lines is not None:
+            weekly = rollups.weekly_sku_demand(self._as_clean(lines))
+        else:
+            empty = self.spark.createDataFrame([], cleaning_schema())
+            weekly = rollups.weekly_sku_demand(empty)
+        weekly.write.mode("errorifexists").parquet(
+            f"{self._path('weekly')}/batch={batch}/attempt={attempt}")
+        self.commits()
+        self._known_commits[batch] = attempt
+
     @staticmethod
     def _as_clean(lines: DataFrame) -> DataFrame:
         return lines.filter((F.col("role") == "kept") & F.col("reason").isNull()).select(
@@ -187,11 +215,7 @@ class LandedSalesStore:
         commits = self.commits()
         if not commits:
             raise FileNotFoundError(f"nothing merged yet under {self.root}")
-        base = self._path("weekly")
-        versions = [self.spark.read.parquet(f"{base}/{b:08d}-{a}").withColumn("batch", F.lit(b))
-                    for b, a in sorted(commits.items())]
-        allv = versions[0]
-        for v in versions[1:]:
-            allv = allv.unionByName(v)
+        allv = (self.spark.read.parquet(self._path("weekly"))
+                .filter(F.col("attempt").isin(list(commits.values()))))
         latest = allv.groupBy("week_start").agg(F.max("batch").alias("batch"))
         return allv.join(latest, ["week_start", "batch"], "left_semi").select(*S.WEEKLY_COLUMNS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning, rollups
@@ -48,21 +49,26 @@ def test_store_merges_match_batch_results_and_are_idempotent(spark):
     assert_same_rows(rows_of_spark(store.rejects()), rows_of_spark(cleaning.sales_rejects(union)))
 
 
-def test_interrupted_merge_leaves_nothing_visible(spark):
+def test_interrupted_merge_leaves_nothing_visible(spark, monkeypatch):
     batches = _batches(spark)
     root = _scratch()
-    store = LandedSalesStore(spark, root)
-    store.merge(batches[0], 0)
-    # An attempt that wrote its lines but never committed: same rows, unknown attempt id.
-    (batches[1].withColumn("role", F.lit("kept")).withColumn("batch", F.lit(1))
-     .withColumn("attempt", F.lit("crashed")).withColumn("week_start", F.lit(dt.date(2025, 8, 4)))
-     .write.mode("append").partitionBy("week_start").parquet(f"{root}/lines-ignored"))
-    assert store.committed_batches() == {0}
-    store.merge(batches[1], 1)
-    store.merge(batches[2], 2)
+    LandedSalesStore(spark, root).merge(batches[0], 0)
+    crashing = LandedSalesStore(spark, root)
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("stopped before the commit")
+
+    monkeypatch.setattr(crashing, "_write_weekly", crash)
+    with pytest.raises(RuntimeError):
+        crashing.merge(batches[1], 1)
+    restarted = LandedSalesStore(spark, root)
+    assert restarted.committed_batches() == {0}
+    assert restarted.merge(batches[1], 1)
+    assert restarted.merge(batches[2], 2)
     union = batches[0].unionByName(batches[1]).unionByName(batches[2])
-    assert_same_rows(rows_of_spark(store.weekly()),
+    assert_same_rows(rows_of_spark(restarted.weekly()),
                      rows_of_spark(rollups.weekly_sku_demand(cleaning.clean_sales(union))))
+    assert_same_rows(rows_of_spark(restarted.rejects()), rows_of_spark(cleaning.sales_rejects(union)))
 
 
 def test_stream_over_landed_files(spark):
