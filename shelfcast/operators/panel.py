@@ -34,16 +34,23 @@ def week_calendar(weekly: DataFrame) -> DataFrame:
     return bounds.select(F.explode(F.sequence("lo", "hi", week_step())).alias("week_start"))
 
 
+def cyclic_features(df: DataFrame, period: int = 52) -> DataFrame:
+    """Add sin52 and cos52: the position of the ISO week within a ``period``-week year.
+
+    Week 53 lands on week 1 of the cycle.
+    """
+    woy = iso_week(F.col("week_start"))
+    return df.withColumns({"sin52": yearly_sine(woy, period), "cos52": yearly_cosine(woy, period)})
+
+
 def calendar_features(calendar: DataFrame) -> DataFrame:
     """ISO week, month and the yearly sine and cosine of each calendar week."""
-    woy = iso_week(F.col("week_start"))
-    return calendar.select(
+    dated = calendar.select(
         "week_start",
-        woy.alias("week_of_year"),
+        iso_week(F.col("week_start")).alias("week_of_year"),
         F.month("week_start").alias("month"),
-        yearly_sine(woy).alias("sin52"),
-        yearly_cosine(woy).alias("cos52"),
     )
+    return cyclic_features(dated)
 
 
 def category_codes(sku_master: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from shelfcast.plans.on_tables import naive_forecast_for
 from shelfcast.sources import outputs as O
 from shelfcast.streaming import jobs as stream_jobs
 from shelfcast.streaming.store import LandedSalesStore
-from tests.conftest import assert_same_rows, rows_of_spark
+from tests.conftest import assert_same_rows, data_root, rows_of_spark
 from tests.test_operators import SALES_SCHEMA, dirty_sales
 
 
@@ -130,3 +130,33 @@ def test_csv_keeps_awkward_text_and_nulls(spark):
     jobs.export_outputs_csv(spark, out, run, f"{out}/csv", names=("awkward",))
     back = O.read_output(spark, f"{out}/csv", run, "awkward", fmt="csv", schema=df.schema)
     assert_same_rows(rows_of_spark(back), rows_of_spark(df))
+
+
+def test_refresh_resumes_at_first_incomplete_stage(spark, monkeypatch):
+    tables_dir = str(data_root() / "sf0.001")
+    out = _scratch()
+    real_exploration = jobs.exploration_job
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped during exploration")
+
+    monkeypatch.setattr(jobs, "exploration_job", stop)
+    # Few trees: this checks the restart plumbing, not the forecast.
+    params = {"maxIter": 3}
+    with pytest.raises(RuntimeError):
+        jobs.end_to_end_refresh(spark, tables_dir, out, model_params=params)
+    (run,) = O.list_dirs(spark, out)
+    ingest_attempt = O.latest_whole_attempt(spark, out, run, "weekly_sku_demand_clean")
+    assert not O.output_complete(spark, out, run, "eda_weekly_trend")
+
+    monkeypatch.setattr(jobs, "exploration_job", real_exploration)
+    summary = jobs.end_to_end_refresh(spark, tables_dir, out, model_params=params).first()
+    assert O.list_dirs(spark, out) == [run]
+    assert O.latest_whole_attempt(spark, out, run, "weekly_sku_demand_clean") == ingest_attempt
+    assert all(O.output_complete(spark, out, run, n) for n in jobs.ALL_OUTPUTS)
+    skus = RetailInputs(spark, tables_dir).sku_master.select("sku_id").distinct().count()
+    assert (summary["reorder_now_skus"] + summary["markdown_clear_skus"] + summary["watch_skus"]
+            + summary["healthy_skus"]) == skus
+    forecast_rows = O.read_output(spark, out, run, "forecast_next_8_weeks")
+    assert forecast_rows.count() == 8 * skus
+    assert forecast_rows.filter(F.col("prediction") < 0).count() == 0
