@@ -248,3 +248,17 @@ def test_input_check_reports_every_table(spark, sf_dir):
     missing = {r["table_name"]: r for r in Q.input_check(spark, str(data_root())).collect()}
     assert not missing["sales_transactions"]["present"]
     assert missing["sku_master"]["missing_columns"] == list(S.REQUIRED_COLUMNS["sku_master"])
+
+
+def test_approximate_distinct_counts_within_bounds(spark, sf_dir):
+    exact = {(r["week_start"], r["sku_id"]): r for r in Q.weekly_sku_demand(spark, sf_dir).collect()}
+    approx = Q.approx_weekly_sku_demand(spark, sf_dir).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        e = exact[(r["week_start"], r["sku_id"])]
+        assert r["units_sold"] == e["units_sold"] and r["revenue"] == pytest.approx(e["revenue"])
+        for c in ("transactions", "customers", "stores"):
+            assert abs(r[c] - e[c]) <= 0.10 * e[c] + 1, (c, r[c], e[c])
+    trend_exact = {r["week_start"]: r["active_skus"] for r in Q.weekly_trend(spark, sf_dir).collect()}
+    for r in Q.approx_weekly_trend(spark, sf_dir).collect():
+        assert abs(r["active_skus"] - trend_exact[r["week_start"]]) <= 0.05 * trend_exact[r["week_start"]] + 1
