@@ -60,6 +60,20 @@ def approx_weekly_sku_demand(clean: DataFrame, rsd: float = APPROX_RSD) -> DataF
             .select(*S.WEEKLY_COLUMNS))
 
 
+def store_weekly_demand(clean: DataFrame) -> DataFrame:
+    """Weekly demand per (week_start, store_id, sku_id) of clean sales.
+
+    The store-level view behind replenishment: stock is held per store, so
+    this is the demand each store's shelf saw. Lines without a store form
+    their own NULL-store group. Sums units and revenue; exact distinct
+    receipts.
+    """
+    return (clean.groupBy("week_start", "store_id", "sku_id")
+            .agg(F.sum("quantity").alias("units_sold"),
+                 F.sum("total_value").alias("revenue"),
+                 F.countDistinct("receipt_id").alias("transactions")))
+
+
 def inventory_by_sku(inventory: DataFrame) -> DataFrame:
     """Stock per SKU over stores, from the snapshot without exact duplicate rows.
 
@@ -93,6 +107,13 @@ weekly AS (
 
 WEEKLY_SKU_DEMAND_SQL = f"WITH {WEEKLY_CTE} SELECT * FROM weekly"
 
+STORE_WEEKLY_DEMAND_SQL = f"""
+WITH {CLEAN_SALES_CTE}
+SELECT week_start, store_id, sku_id, sum(quantity) AS units_sold, sum(total_value) AS revenue,
+       count(DISTINCT receipt_id) AS transactions
+FROM clean GROUP BY week_start, store_id, sku_id
+"""
+
 STOCK_CTE = """
 stock AS (
   SELECT sku_id, count(DISTINCT store_id) AS stores_with_inventory,

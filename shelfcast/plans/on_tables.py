@@ -52,6 +52,10 @@ def weekly_sku_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.weekly_sku_demand(RetailInputs(spark, tables_dir).clean())
 
 
+def store_weekly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollups.store_weekly_demand(RetailInputs(spark, tables_dir).clean())
+
+
 def approx_weekly_sku_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.approx_weekly_sku_demand(RetailInputs(spark, tables_dir).clean())
 

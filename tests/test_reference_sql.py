@@ -14,6 +14,7 @@ CASES = {
     "sales_rejects": (Q.sales_rejects, cleaning.SALES_REJECTS_SQL),
     "weekly_sku_demand": (Q.weekly_sku_demand, rollups.WEEKLY_SKU_DEMAND_SQL),
     "inventory_by_sku": (Q.inventory_by_sku, rollups.INVENTORY_BY_SKU_SQL),
+    "store_weekly_demand": (Q.store_weekly_demand, rollups.STORE_WEEKLY_DEMAND_SQL),
     "anomaly_flags": (Q.anomaly_flags, rollups.ANOMALY_FLAGS_SQL),
     "sales_orphan_keys": (Q.sales_orphan_keys, quality.SALES_ORPHAN_KEYS_SQL),
     "late_sales_by_week": (Q.late_sales_by_week, quality.LATE_SALES_BY_WEEK_SQL),
