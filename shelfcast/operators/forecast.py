@@ -135,6 +135,10 @@ def _expression_forecast(state: DataFrame, start: dt.date, scorer: LinearScorer,
             .select("week_start", "sku_id", "prediction"))
 
 
+# Steps between lineage cuts of the stepwise recursion.
+CHECKPOINT_EVERY = 4
+
+
 def _stepwise_forecast(state: DataFrame, start: dt.date, scorer: Scorer, horizon: int) -> DataFrame:
     cur = state.select("sku_id", "category_code", F.col("history").alias("_h"),
                        F.array().cast("array<struct<week_start:date,prediction:double>>").alias("_out"))
@@ -150,10 +154,11 @@ def _stepwise_forecast(state: DataFrame, start: dt.date, scorer: Scorer, horizon
             F.array_append("_out", F.struct(F.lit(week).alias("week_start"), p.alias("prediction")))
             .alias("_out"),
         )
-        # Each step's state (one row per SKU) is written to the shared
-        # checkpoint folder: the plan stays one step deep, and a lost
-        # executor resumes from the last finished step.
-        cur = cur.checkpoint(eager=True)
+        # Every few steps the state (one row per SKU) is written to the
+        # shared checkpoint folder: the plan stays a few steps deep, and a
+        # lost executor recomputes at most that many steps.
+        if k % CHECKPOINT_EVERY == 0 and k < horizon:
+            cur = cur.checkpoint(eager=True)
     return cur.select("sku_id", F.inline("_out")).select("week_start", "sku_id", "prediction")
 
 
