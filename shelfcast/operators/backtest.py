@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import mae, wape
-from shelfcast.operators.forecast import Scorer, as_date, history_state, recursive_forecast
+from shelfcast.operators.forecast import as_date, history_state, recursive_forecast
 from shelfcast.operators.panel import PANEL_CTE
 
 # Backtest cutoffs (Mondays): spaced nine and four weeks apart.
