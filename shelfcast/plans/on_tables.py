@@ -166,17 +166,22 @@ def seasonal_naive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = RetailInputs(spark, tables_dir)
-    return forecast.history_state(inp.features, inp.latest_week)
+    return forecast.history_state(inp.coded_panel, inp.latest_week)
 
 
 def step_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = RetailInputs(spark, tables_dir)
-    return forecast.step_features(forecast.history_state(inp.features, inp.latest_week), inp.latest_week)
+    return forecast.step_features(forecast.history_state(inp.coded_panel, inp.latest_week),
+                                  inp.latest_week)
 
 
 def naive_forecast_for(inp: RetailInputs) -> DataFrame:
-    """Seasonal-naive forecast of the next eight weeks after the latest week."""
-    state = forecast.history_state(inp.features, inp.latest_week)
+    """Seasonal-naive forecast of the next eight weeks after the latest week.
+
+    Built from the plain panel: a history needs only each SKU's weekly
+    units, not the windowed features.
+    """
+    state = forecast.history_state(inp.coded_panel, inp.latest_week)
     return forecast.seasonal_naive_forecast(state, inp.latest_week, 8)
 
 
@@ -186,7 +191,7 @@ def seasonal_naive_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fixed_weight_recursive_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = RetailInputs(spark, tables_dir)
-    state = forecast.history_state(inp.features, inp.latest_week)
+    state = forecast.history_state(inp.coded_panel, inp.latest_week)
     return forecast.recursive_forecast(state, inp.latest_week, forecast.fixed_weight_scorer(), 8)
 
 
