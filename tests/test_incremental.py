@@ -160,3 +160,17 @@ def test_refresh_resumes_at_first_incomplete_stage(spark, monkeypatch):
     forecast_rows = O.read_output(spark, out, run, "forecast_next_8_weeks")
     assert forecast_rows.count() == 8 * skus
     assert forecast_rows.filter(F.col("prediction") < 0).count() == 0
+
+
+def test_ingest_fails_first_naming_every_missing_input(spark, sf_dir):
+    folder = _scratch()
+    # A made-up master without its category column, and no other tables.
+    spark.read.parquet(f"{sf_dir}/sku_master.parquet").drop("category").write.parquet(
+        f"{folder}/sku_master.parquet")
+    with pytest.raises(FileNotFoundError) as err:
+        jobs.demand_ingest_job(spark, folder, _scratch(), O.new_run_id())
+    message = str(err.value)
+    for name in ("sales_transactions", "inventory_snapshot", "sku_inventory_flags", "store_master",
+                 "customer_master", "promotions"):
+        assert f"table {name} is missing" in message
+    assert "table sku_master lacks column(s) category" in message
