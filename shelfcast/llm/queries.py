@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontaminate, simhash
+from shelfcast.llm import decontaminate, mixing, simhash
+
+from shelfcast.session import shared_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,3 +26,11 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hits.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix with sources weighed 1, 2, 3 in turn takes."""
+    shared_dir(spark)
+    docs = _table(spark, tables_dir, "documents")
+    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")).checkpoint()
+    return mixing.mix_sources(sized).select("doc_id", "size", "source_size", "target", "taken", "source")
