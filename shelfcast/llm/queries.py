@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontaminate, mixing, simhash
+from shelfcast.llm import decontaminate, language, mixing, simhash
+from shelfcast.llm.text import held_out
 
 from shelfcast.session import shared_dir
 
@@ -34,3 +35,11 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")).checkpoint()
     return mixing.mix_sources(sized).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three in four of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    model = language.train(docs.where(~held_out(F.col("doc_id"), 4)).select("text", "lang"))
+    labelled = language.label_languages(docs.select("doc_id", "text"), model)
+    return labelled.select("doc_id", held_out(F.col("doc_id"), 4).alias("held_out"), "lang_pred", "score")
