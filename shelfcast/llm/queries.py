@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontaminate, language, mixing, simhash
+from shelfcast.llm import decontaminate, language, mixing, simhash, toxicity
 from shelfcast.llm.text import held_out
 
 from shelfcast.session import shared_dir
@@ -43,3 +43,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.train(docs.where(~held_out(F.col("doc_id"), 4)).select("text", "lang"))
     labelled = language.label_languages(docs.select("doc_id", "text"), model)
     return labelled.select("doc_id", held_out(F.col("doc_id"), 4).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three in four of them; 0.3 and above counts as toxic."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    kept_out = held_out(F.col("doc_id"), 4)
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    scored = toxicity.score_toxicity(docs, toxicity.train(docs.where(~kept_out), labels.where(~kept_out)))
+    return scored.select("doc_id", kept_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
