@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontaminate, language, mixing, simhash, toxicity
+from shelfcast.llm import decontaminate, language, mixing, simhash, toxicity, vectors
 from shelfcast.llm.text import held_out
 
 from shelfcast.session import shared_dir
@@ -53,3 +53,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity.train(docs.where(~kept_out), labels.where(~kept_out)))
     return scored.select("doc_id", kept_out.alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links, group and representative of every embedding, among those of its label."""
+    return vectors.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), least_cosine=0.98)
