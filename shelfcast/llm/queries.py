@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontaminate, language, mixing, simhash, toxicity, vectors
+from shelfcast.llm import decontaminate, language, mixing, secrets, simhash, toxicity, vectors
+from shelfcast.llm.spans import joined
 from shelfcast.llm.text import held_out
 
 from shelfcast.session import shared_dir
@@ -58,3 +59,11 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links, group and representative of every embedding, among those of its label."""
     return vectors.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), least_cosine=0.98)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the known formats, their digest, and all spans."""
+    found = secrets.find_secrets(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("known", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), secrets.digest(F.col("known")).alias("base_sha256"),
+                        joined(F.concat("known", "random")).alias("spans"))
