@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontaminate, language, mixing, secrets, simhash, toxicity, vectors
+from shelfcast.llm import decontaminate, language, mixing, personal, secrets, simhash, toxicity, vectors
 from shelfcast.llm.spans import joined
 from shelfcast.llm.text import held_out
 
@@ -16,6 +16,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def _count(kind: str) -> Column:
+    """Number of known spans of a kind."""
+    return F.size(F.filter("known", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and group of near copies of every document."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, max_distance=2)
@@ -64,6 +69,12 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts of the known formats, their digest, and all spans."""
     found = secrets.find_secrets(_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    count = lambda kind: F.size(F.filter("known", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", count("assign"), count("access"), count("hex"), secrets.digest(F.col("known")).alias("base_sha256"),
+    return found.select("doc_id", _count("assign"), _count("access"), _count("hex"), F.sha2(joined(F.col("known")), 256).alias("base_sha256"),
                         joined(F.concat("known", "random")).alias("spans"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the known formats, their digest, and all spans."""
+    found = personal.find_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *map(_count, personal.KINDS), F.sha2(joined(F.col("known")), 256).alias("base_sha256"),
+                        joined(F.concat("known", "introduced")).alias("spans"))

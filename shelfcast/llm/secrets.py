@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.spans import apart_from, joined, matches, named
+from shelfcast.llm.spans import apart_from, matches, named
 from shelfcast.session import shared_dir
 
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -124,7 +124,3 @@ def redact(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
             x["end"].alias("at"), F.concat(s["done"], F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(mask)).alias("done"))))
     return F.when(F.size(spans) > 0, F.concat(cut["done"], F.substring(text, cut["at"] + 1, F.char_length(text)))).otherwise(text)
 
-
-def digest(known: Column) -> Column:
-    """SHA-256 of the known spans' ``kind:start:end`` list, as lowercase hex."""
-    return F.sha2(joined(known), 256)
