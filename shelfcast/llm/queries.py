@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontaminate, language, mixing, personal, secrets, simhash, toxicity, vectors
+from shelfcast.llm import code_length, decontaminate, language, mixing, personal, secrets, simhash, toxicity, vectors
 from shelfcast.llm.spans import joined
 from shelfcast.llm.text import held_out
 
@@ -78,3 +78,11 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = personal.find_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", *map(_count, personal.KINDS), F.sha2(joined(F.col("known")), 256).alias("base_sha256"),
                         joined(F.concat("known", "introduced")).alias("spans"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of every document, learned from six in seven of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    kept_out = held_out(F.col("doc_id"), 7)
+    scored = code_length.score_texts(docs, docs.where(~kept_out))
+    return scored.select("doc_id", kept_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
