@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.text import LOWER, NOT_BLANK, SpanHashes, text_chunks, word_spans
 from shelfcast.session import shared_dir
 
-DEPTH = 4
+DEPTH = 5
 GRAM, WORD = 0, 1
 END_OF_TEXT = np.uint64(0)  # counted as a word
 
@@ -86,6 +86,13 @@ def _bit_counts(counts: np.ndarray) -> np.ndarray:
     return tree
 
 
+def _evidence_and_chance(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """At each node of the bytes' decision tree: log evidence of the bits seen, and the chance that the next is 1."""
+    tree = _bit_counts(counts)
+    zeros, ones = tree[:, ::2], tree[:, 1::2]
+    return _log_evidence(zeros, ones), ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32)
+
+
 class ContextTree:
     """Weighted predictions of the next byte for each context that training has seen often.
 
@@ -94,19 +101,19 @@ class ContextTree:
     """
 
     def __init__(self, depth: np.ndarray, context: np.ndarray, following: np.ndarray, n: np.ndarray):
-        names, node = np.unique((depth << 32) | context, return_inverse=True)
+        names, node = np.unique((depth << 48) | context, return_inverse=True)
         if not len(names):
             names, node = np.zeros(1, np.int64), np.zeros(0, np.int64)
-        depths, contexts, size = names >> 32, names & 0xFFFFFFFF, len(names)
+        depths, contexts, size = names >> 48, names & 0xFFFFFFFFFFFF, len(names)
         counts = np.zeros((size, 256))
         np.add.at(counts, (node, following), n)
-        parent = np.searchsorted(names, np.where(depths > 0, ((depths - 1) << 32) | (contexts & ((1 << 8 * np.maximum(depths - 1, 0)) - 1)), 0))
+        parent = np.searchsorted(names, np.where(depths > 0, ((depths - 1) << 48) | (contexts & ((1 << 8 * np.maximum(depths - 1, 0)) - 1)), 0))
         rest = counts.copy()
         np.subtract.at(rest, parent[depths > 0], counts[depths > 0])
         rest = np.maximum(rest, 0)
-        seen, unseen = _bit_counts(counts), _bit_counts(rest)
-        below = _log_evidence(unseen[:, ::2], unseen[:, 1::2])  # of contexts too rare to have a node
-        own = _log_evidence(seen[:, ::2], seen[:, 1::2])
+        own, chance = _evidence_and_chance(counts)
+        below, chance_below = _evidence_and_chance(rest)  # of contexts too rare to have a node
+        del counts, rest
         stop = np.ones((size, 256))
         for level in range(DEPTH, -1, -1):
             at = np.flatnonzero(depths == level)
@@ -115,13 +122,13 @@ class ContextTree:
                 stop[at] = np.exp(own[at] - np.log(2) - weighted)
             if level:
                 np.add.at(below, parent[at], weighted)
-        chance = lambda tree: (tree[:, 1::2] + 0.5) / (tree[:, ::2] + tree[:, 1::2] + 1)
-        mixed, left = stop * chance(seen), 1 - stop
+        del own, below
+        mixed, left = stop * chance, 1 - stop
         for level in range(1, DEPTH + 1):
             at = np.flatnonzero(depths == level)
             mixed[at] = mixed[parent[at]] + left[parent[at]] * mixed[at]
             left[at] *= left[parent[at]]
-        one = np.clip(mixed + left * chance(unseen), 1e-12, 1 - 1e-12)
+        one = np.clip(mixed + left * chance_below, 1e-12, 1 - 1e-12)
         logs = np.zeros((size, 512))
         for bit_node in range(1, 256):
             logs[:, 2 * bit_node] = logs[:, bit_node] + np.log10(1 - one[:, bit_node])

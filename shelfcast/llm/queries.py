@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import code_length, decontaminate, language, mixing, personal, secrets, simhash, toxicity, vectors
+from shelfcast.llm import code_length, decontaminate, language, mixing, personal, repeats, secrets, simhash, toxicity, vectors
 from shelfcast.llm.spans import joined
 from shelfcast.llm.text import held_out
 
@@ -86,3 +86,9 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept_out = held_out(F.col("doc_id"), 7)
     scored = code_length.score_texts(docs, docs.where(~kept_out))
     return scored.select("doc_id", kept_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document in strings of 100 bytes that come earlier too, and a digest of the others."""
+    cut = repeats.repeated_bytes(_table(spark, tables_dir, "documents").select("doc_id", "text"), length=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
