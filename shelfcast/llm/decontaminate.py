@@ -184,10 +184,11 @@ def _search(docs: DataFrame, phrases: Phrases) -> DataFrame:
     return docs.select(*(c for c in docs.columns if c not in found), *found).mapInArrow(run, f"{schema}, {RESULT}")
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_items: int = 5000) -> DataFrame:
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_items: int = 5000,
+                   keep_text: bool = False) -> DataFrame:
     """Where documents repeat ``window`` consecutive words of a benchmark item, or a whole shorter item.
 
-    Returns the columns of ``docs`` without ``text`` and n_words, n_hit,
+    Returns the columns of ``docs``, ``text`` only if asked for, and n_words, n_hit,
     span_starts and span_ends (word numbers, end exclusive, merged), item_ids
     (distinct). Columns of these names in ``docs`` are replaced. Words are
     compared without case for A-Z; null text and items without words have none.
@@ -208,4 +209,5 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, bloc
             docs, block, blocks = _search(docs, Phrases(block, window)), [], blocks + 1
     if block or not blocks:
         docs = _search(docs, Phrases(block, window))
-    return docs.drop("_text").withColumn("item_ids", F.array_sort(F.array_distinct("item_ids")))
+    docs = docs.withColumnRenamed("_text", "text") if keep_text else docs.drop("_text")
+    return docs.withColumn("item_ids", F.array_sort(F.array_distinct("item_ids")))

@@ -124,3 +124,12 @@ def redact(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
             x["end"].alias("at"), F.concat(s["done"], F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(mask)).alias("done"))))
     return F.when(F.size(spans) > 0, F.concat(cut["done"], F.substring(text, cut["at"] + 1, F.char_length(text)))).otherwise(text)
 
+
+def redact_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
+    """Replace all secrets in ``text`` by a mask; ``n_chars``, where there is one, follows the new text."""
+    found = docs.withColumn("_known", known_formats(F.col("text"))).withColumn("_tokens", random_tokens(F.col("text"), F.col("_known")))
+    limits = evidence_limits(found.select(F.col("_tokens").alias("tokens")), false_share)
+    clean = found.withColumn("text", redact(F.col("text"), F.concat("_known", over_limits(F.col("_tokens"), limits))))
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.select(docs.columns)
