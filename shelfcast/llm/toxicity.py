@@ -118,10 +118,12 @@ def train(docs: DataFrame, labels: DataFrame, most_positive: int = 4000, most_un
             yield pa.record_batch([rows.column("toxic"), pa.array([np.unique(hashes[a:b]).view(np.int64) for a, b in zip(ends[:-1], ends[1:])],
                                                                   pa.list_(pa.int64()))], ["toxic", "words"])
 
-    found = chosen.mapInArrow(run, "toxic boolean, words array<long>").orderBy(F.xxhash64("words"), "toxic").toArrow()
+    found = chosen.mapInArrow(run, "toxic boolean, words array<long>").toArrow()
     groups: dict[bool, list[np.ndarray]] = {True: [], False: []}
     for is_toxic, words in zip(found["toxic"].to_pylist(), found["words"].combine_chunks() if found.num_rows else []):
         groups[is_toxic].append(words.values.to_numpy().view(np.uint64))
+    for texts in groups.values():  # the order of Spark's tasks must not change the sums
+        texts.sort(key=np.ndarray.tobytes)
     return fit(groups[True], groups[False], min(max(toxic / max(labelled, 1), 1e-3), 0.9))
 
 
