@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 # A finite decimal number as typed at a till: optional sign, digits with an
 # optional fraction. Anything else ('abc', '', 'NaN', 'inf') is not a number.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def parsed_number(text: Column) -> Column:
     """The number a text holds, or NULL when it is not a finite decimal."""
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    # Adding zero turns -0 into 0; so many digits that the number overflows are no finite number.
+    number = text.try_cast("double") + F.lit(0.0)
+    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(number) < F.lit(math.inf)), number)
 
 
 def number_key(text: Column) -> Column:

@@ -8,6 +8,7 @@ fold's train and test rows: no join to a cutoff table and no rescans.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -101,12 +102,15 @@ def backtest_predictions(panel: DataFrame, features_training: DataFrame, scorer_
     for a test row the forecast does not cover.
     """
     naive = naive_backtest_predictions(features_training, cutoffs, horizon)
-    folds = []
-    for c in cutoffs:
-        cut = as_date(c)
+
+    def fold(cutoff):
+        cut = as_date(cutoff)
         fc = recursive_forecast(history_state(panel, cut), cut, scorer_for_cutoff(cut), horizon)
-        folds.append(fc.withColumn("fold_cutoff", F.lit(cut)))
-    forecasts = reduce(DataFrame.unionByName, folds)
+        return fc.withColumn("fold_cutoff", F.lit(cut))
+
+    # A fit is many small Spark jobs; folds are independent, so they share the cluster.
+    with ThreadPoolExecutor(max(1, len(cutoffs))) as pool:
+        forecasts = reduce(DataFrame.unionByName, pool.map(fold, cutoffs))
     return naive.join(forecasts, ["fold_cutoff", "week_start", "sku_id"], "left").select(
         "week_start", "sku_id", "units_sold", "prediction", "naive52", "fold_cutoff")
 

@@ -18,7 +18,7 @@ def weekly_trend(weekly: DataFrame) -> DataFrame:
                  F.countDistinct("sku_id").alias("active_skus")))
 
 
-def approx_weekly_trend(weekly: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_weekly_trend(weekly: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``weekly_trend`` with a HyperLogLog++ count of selling SKUs."""
     return (weekly.groupBy("week_start")
             .agg(F.sum("units_sold").alias("units_sold"),

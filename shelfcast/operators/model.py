@@ -37,10 +37,12 @@ GBT_PARAMS = {
     "minInstancesPerNode": 20,
     "maxBins": 64,
     "seed": 42,
-    "cacheNodeIds": True,
+    "cacheNodeIds": False,
     "checkpointInterval": 10,
 }
 
+FIT_PARTITIONS = 8
+
 
 @dataclass
 class DemandModel:
@@ -109,7 +111,10 @@ def fit_demand_model(training: DataFrame, num_categories: int, params: dict | No
            tuple(sorted(settings.items())))
     if reuse and key in _FITTED:
         return _FITTED[key]
-    data = _assemble(training, num_categories).withColumn(
+    # A fixed layout: tree learning samples and sums by partition, so the fit
+    # would else depend on how the input happens to be split.
+    laid_out = training.repartition(FIT_PARTITIONS, "sku_id").sortWithinPartitions("sku_id", "week_start")
+    data = _assemble(laid_out, num_categories).withColumn(
         "_label", F.col("units_sold") / F.col("_scale"))
     learner = GBTRegressor(featuresCol="features", labelCol="_label", weightCol="_scale", **settings)
     fitted = DemandModel(learner.fit(data), int(num_categories), int(rows))

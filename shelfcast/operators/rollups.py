@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from shelfcast import schemas as S
 from shelfcast.operators.cleaning import CLEAN_SALES_CTE, dedupe_table
 
-# Relative standard deviation for the sketch-based distinct counts: at 0.02
+# Relative standard deviation for the sketch-based distinct counts: at 0.015
 # the HyperLogLog++ error stays well inside 5% for practically every group.
-APPROX_RSD = 0.02
+APPROX_RSD = 0.015
 
 
 def _weekly_measures() -> list:

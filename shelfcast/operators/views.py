@@ -15,8 +15,8 @@ from shelfcast.operators.risk import RISK_CTE, risk_order
 
 
 def category_list(sku_master: DataFrame) -> DataFrame:
-    """Distinct non-NULL categories exactly as stored."""
-    return sku_master.select("category").filter(F.col("category").isNotNull()).distinct()
+    """Distinct non-NULL categories exactly as stored, in code-point order."""
+    return sku_master.select("category").filter(F.col("category").isNotNull()).distinct().orderBy("category")
 
 
 def risk_view(risk: DataFrame, category: str | None = None, sku: str | None = None) -> DataFrame:
@@ -30,8 +30,8 @@ def risk_view(risk: DataFrame, category: str | None = None, sku: str | None = No
 
 
 def sku_list(view: DataFrame) -> DataFrame:
-    """Distinct SKUs of a view."""
-    return view.select("sku_id").distinct()
+    """Distinct SKUs of a view, in code-point order."""
+    return view.select("sku_id").distinct().orderBy("sku_id")
 
 
 def _kpis():
@@ -67,7 +67,7 @@ def decision_list(view: DataFrame, n: int = 50) -> DataFrame:
 
 
 def sku_series(recent: DataFrame, forecast: DataFrame, sku: str | None = None) -> DataFrame:
-    """Actual recent weekly units and forecast units per SKU, stacked by kind."""
+    """Actual recent weekly units and forecast units per SKU, stacked in week order."""
     actual = recent.select("sku_id", F.lit("actual").alias("kind"), "week_start",
                            F.col("units_sold").alias("units"))
     fc = forecast.select("sku_id", F.lit("forecast").alias("kind"), "week_start",
@@ -75,7 +75,7 @@ def sku_series(recent: DataFrame, forecast: DataFrame, sku: str | None = None) -
     out = actual.unionByName(fc)
     if sku is not None:
         out = out.filter(F.col("sku_id") == F.lit(sku))
-    return out
+    return out.orderBy("sku_id", "week_start", "kind")
 
 
 def sku_scorecard(risk: DataFrame, forecast: DataFrame, skus: DataFrame | None = None) -> DataFrame:

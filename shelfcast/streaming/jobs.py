@@ -72,23 +72,21 @@ def weekly_demand_upsert(spark: SparkSession, sales: DataFrame, store_root: str,
 
     ``sales`` holds the ten sales columns and ``loaded_at``. Consecutive
     days are merged ``days_per_merge`` at a time as one atomic commit (a
-    group of daily batches is merged whole or not at all). Groups already
-    committed are skipped, so a rerun after a stop resumes at the first
-    unmerged day and re-merging changes nothing. Returns the table after
-    the last merge.
+    group of daily batches is merged whole or not at all). A commit is
+    numbered by its last day, so a rerun resumes at the first unmerged day,
+    also where days have landed since, and re-merging changes nothing. Days
+    must be complete when they are merged. Returns the table after the last
+    merge.
     """
     store = LandedSalesStore(spark, store_root)
-    days = landing_days(sales)
-    done = store.committed_batches()
+    merged = max(store.committed_batches(), default=0)
+    days = [d for d in landing_days(sales) if d.toordinal() > merged]
     for i in range(0, len(days), days_per_merge):
-        group = i // days_per_merge
-        if group in done:
-            continue
         first, last = days[i], days[min(i + days_per_merge, len(days)) - 1]
         # A plain timestamp range, so the scan can skip row groups by their statistics.
         start = dt.datetime.combine(first, dt.time())
         stop = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
         batch = sales.filter((F.col("loaded_at") >= F.lit(start).cast("timestamp_ntz"))
                              & (F.col("loaded_at") < F.lit(stop).cast("timestamp_ntz")))
-        store.merge(batch.select(*LANDED_COLUMNS), group)
+        store.merge(batch.select(*LANDED_COLUMNS), last.toordinal())
     return store.weekly()

@@ -98,6 +98,16 @@ def test_daily_upsert_resumes_and_matches(spark):
     assert_same_rows(rows_of_spark(again), want)
 
 
+def test_daily_upsert_takes_days_that_land_after_a_part_filled_group(spark):
+    sales = _batches(spark)
+    root = _scratch()
+    stream_jobs.weekly_demand_upsert(spark, sales[0], root)
+    union = sales[0].unionByName(sales[1]).unionByName(sales[2])
+    want = rows_of_spark(rollups.weekly_sku_demand(cleaning.clean_sales(union)))
+    for _ in range(2):
+        assert_same_rows(rows_of_spark(stream_jobs.weekly_demand_upsert(spark, union, root)), want)
+
+
 def test_stage_outputs_resume_and_csv_round_trip(spark, sf_dir):
     out = _scratch()
     run = O.new_run_id()
