@@ -101,8 +101,10 @@ def test_daily_upsert_resumes_and_matches(spark):
 def test_daily_upsert_takes_days_that_land_after_a_part_filled_group(spark):
     sales = _batches(spark)
     root = _scratch()
-    stream_jobs.weekly_demand_upsert(spark, sales[0], root)
     union = sales[0].unionByName(sales[1]).unionByName(sales[2])
+    early = union.where("loaded_at < timestamp_ntz'2025-08-20 00:00:00'")
+    assert 0 < stream_jobs.weekly_demand_upsert(spark, early, root).count()
+    assert early.count() < union.count()
     want = rows_of_spark(rollups.weekly_sku_demand(cleaning.clean_sales(union)))
     for _ in range(2):
         assert_same_rows(rows_of_spark(stream_jobs.weekly_demand_upsert(spark, union, root)), want)
