@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.text import SpanHashes, text_chunks
-from shelfcast.session import shared_dir
+from shelfcast.session import new_work_dir, shared_dir
 
 SLOT_BITS = 27
 
@@ -47,24 +47,31 @@ class _Runs:
         self.row, self.begin, self.windows = row[first], window[first], np.diff(np.append(first, len(row)))
         self.start = self.begin - offsets[self.row]
 
-    def keep(self, slots: np.ndarray) -> None:
-        """Leave only runs whose anchor has its bit set."""
-        slot = (self.anchor >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    def keep(self, slots: np.ndarray, hashes: np.ndarray) -> None:
+        """Leave only runs whose hash, one for each, has its bit set."""
+        slot = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
         kept = (slots[slot >> 6] >> (slot & 63)) & 1 == 1
         for name in ("row", "begin", "windows", "start", "anchor"):
             setattr(self, name, getattr(self, name)[kept])
 
 
-def _slots(anchors: DataFrame) -> np.ndarray:
-    """A set of anchors as a bit table of fixed size. Anchors that share a bit with one of the set only make more work."""
-    slot = F.shiftrightunsigned("anchor", 64 - SLOT_BITS)
-    bits = anchors.select(F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - SLOT_BITS}) & 63 as int))").alias("bit"))
+def _slots(hashes: DataFrame) -> np.ndarray:
+    """A set of hashes as a bit table of fixed size. Others that share a bit with one of the set only make more work."""
+    slot = f"shiftrightunsigned(hash, {64 - SLOT_BITS})"
+    bits = hashes.select(F.expr(f"shiftright({slot}, 6)").alias("word"), F.expr(f"shiftleft(1L, cast({slot} & 63 as int))").alias("bit"))
     found = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     table = np.zeros(1 << SLOT_BITS - 6, np.int64)
     table[found["word"].to_numpy()] = found["bits"].to_numpy()
     return table
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """The rows as a table in the shared folder, which is smaller than a checkpoint."""
+    folder = new_work_dir(rows.sparkSession, "repeats")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def repeated_bytes(docs: DataFrame, length: int = 100, gram: int = 32) -> DataFrame:
     """Remove every byte in a string of ``length`` bytes that also starts earlier.
 
@@ -97,27 +104,38 @@ def repeated_bytes(docs: DataFrame, length: int = 100, gram: int = 32) -> DataFr
 
         return texts.mapInArrow(run, schema)
 
-    anchors = each(lambda runs, doc, key: np.unique(runs.anchor, return_counts=True), "anchor long, n long")
-    twice = spark.sparkContext.broadcast(_slots(anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")))
+    anchors = each(lambda runs, doc, key: np.unique(runs.anchor, return_counts=True), "hash long, n long")
+    twice = spark.sparkContext.broadcast(_slots(anchors.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1")))
+
+    def run_ids(runs: _Runs, doc: np.ndarray) -> np.ndarray:
+        """A hash of each run's text and place."""
+        text = runs.hashes.of(runs.begin, runs.begin + runs.windows + length - 1)
+        mixed = (text ^ doc[runs.row].view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) + runs.start.view(np.uint64)
+        return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
     def runs_at(runs: _Runs, doc: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, ...]:
-        runs.keep(twice.value)
-        return (runs.hashes.of(runs.begin, runs.begin + runs.windows + length - 1), runs.anchor, doc[runs.row], key[runs.row], runs.start, runs.windows)
+        runs.keep(twice.value, runs.anchor)
+        text = runs.hashes.of(runs.begin, runs.begin + runs.windows + length - 1)
+        return text, runs.anchor, doc[runs.row], key[runs.row], runs.start, runs.windows, run_ids(runs, doc)
 
     place = F.struct("_doc", "_key", "start")
-    repeated = each(runs_at, "hash long, anchor long, _doc long, _key long, start long, windows long").checkpoint()
-    classes = repeated.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.any_value("anchor").alias("anchor")).checkpoint()
-    shared = spark.sparkContext.broadcast(_slots(classes.groupBy("anchor").count().where("count > 1")))
+    repeated = _written(each(runs_at, "hash long, anchor long, _doc long, _key long, start long, windows long, id long"))
+    classes = _written(repeated.groupBy("hash").agg(F.min(F.struct("_doc", "_key", "start", "id")).alias("least"), F.count("*").alias("n"), F.any_value("anchor").alias("anchor")).select(
+        "hash", "n", "anchor", F.struct("least._doc", "least._key", "least.start").alias("first"), "least.id"))
+    # A window's first place lies in the first of equal runs, so the others need no look at their windows.
+    mixed = classes.groupBy("anchor").agg(F.count("*").alias("runs")).where("runs > 1")
+    shared = spark.sparkContext.broadcast(_slots(classes.join(mixed, "anchor").select(F.col("id").alias("hash"))))
 
     def windows_at(runs: _Runs, doc: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, ...]:
-        runs.keep(shared.value)
+        runs.keep(twice.value, runs.anchor)
+        runs.keep(shared.value, run_ids(runs, doc))
         inner = np.arange(runs.windows.sum()) - np.repeat(np.cumsum(runs.windows) - runs.windows, runs.windows)
         begin, row = np.repeat(runs.begin, runs.windows) + inner, np.repeat(runs.row, runs.windows)
         return runs.hashes.of(begin, begin + length), doc[row], key[row], np.repeat(runs.start, runs.windows) + inner
 
-    single = each(windows_at, "hash long, _doc long, _key long, start long")
-    firsts = single.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("hash", "first").checkpoint()
-    again = repeated.join(classes.where("first < last").select("hash", "first"), "hash").where(place > F.col("first")).select("_doc", "_key", "start", "windows")
+    single = _written(each(windows_at, "hash long, _doc long, _key long, start long"))
+    firsts = single.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
+    again = repeated.join(classes.where("n > 1").select("hash", "first"), "hash").where(place > F.col("first")).select("_doc", "_key", "start", "windows")
     again = again.unionByName(single.join(firsts, "hash").where(place > F.col("first")).select("_doc", "_key", "start", F.lit(1).cast("long").alias("windows")))
     spans = again.groupBy("_doc", "_key").agg(F.collect_list("start").alias("_starts"), F.collect_list("windows").alias("_windows"))
     return _cut(docs.join(spans, ["_doc", "_key"], "left").drop("_doc", "_key"), length)
