@@ -23,8 +23,8 @@ DEDUPE_KEY = tuple(c for c in S.SALES_COLUMNS if c != "quantity") + (_QKEY,)
 
 CLEAN_COLUMNS = S.SALES_COLUMNS + ("week_start", "promo_flag")
 
-# Copies of one line above this many are regenerated in parallel chunks, so
-# a line repeated millions of times never lands on one task.
+# Copies of one line are regenerated in chunks of this many, so a line
+# repeated millions of times never lands on one task.
 COPY_CHUNK_ROWS = 10_000
 
 
@@ -131,9 +131,8 @@ def sales_rejects(sales: DataFrame, chunk_rows: int = COPY_CHUNK_ROWS) -> DataFr
     'negative_value', tested in that order, or reaches the clean table.
 
     Copies are counted with an aggregate (partial on the map side), never
-    gathered; repeated copies are regenerated from their count, and a
-    group with more than ``chunk_rows`` copies is first cut into chunks that
-    are spread over tasks.
+    gathered, and regenerated from their count in chunks of ``chunk_rows``
+    that are spread over tasks.
     """
     landed = F.col("loaded_at") if "loaded_at" in sales.columns else F.lit(None).cast("timestamp_ntz")
     stored = sales.select(*S.SALES_COLUMNS, landed.alias("_landed_at"))
@@ -144,36 +143,26 @@ def sales_rejects(sales: DataFrame, chunk_rows: int = COPY_CHUNK_ROWS) -> DataFr
     first = F.struct(F.col("_landed"), F.col("quantity"))
     variants = variants.withColumn("_keeper", F.min(first).over(group))
     is_keeper = first.eqNullSafe(F.col("_keeper"))
-    variants = variants.withColumn(
-        "_extra", F.col("_copies") - F.when(is_keeper, F.lit(1)).otherwise(F.lit(0)))
-
-    keeper_rejects = (variants.filter(is_keeper)
-                      .withColumn("reason", _reject_reason(F.col("quantity")))
-                      .filter(F.col("reason").isNotNull())
-                      .select(*S.SALES_COLUMNS, "reason"))
-    return keeper_rejects.unionByName(regenerate_copies(
-        variants.filter(F.col("_extra") > 0), "_extra", chunk_rows)
-        .select(*S.SALES_COLUMNS, F.lit("duplicate").alias("reason")))
+    extra = F.col("_copies") - is_keeper.cast("bigint")
+    rejected = F.array(
+        F.struct(is_keeper.cast("bigint").alias("_rejected"), _reject_reason(F.col("quantity")).alias("reason")),
+        F.struct(extra.alias("_rejected"), F.lit("duplicate").alias("reason")))
+    counted = variants.select(*S.SALES_COLUMNS, F.inline(
+        F.filter(rejected, lambda r: (r["_rejected"] > 0) & r["reason"].isNotNull())))
+    return regenerate_copies(counted, "_rejected", chunk_rows).select(*S.SALES_COLUMNS, "reason")
 
 
 def regenerate_copies(df: DataFrame, count_col: str, chunk_rows: int = COPY_CHUNK_ROWS) -> DataFrame:
-    """Repeat each row ``count_col`` times, spreading very large counts over tasks.
+    """Repeat each row ``count_col`` (at least 1) times, in chunks spread over tasks.
 
-    Rows with more than ``chunk_rows`` copies are first cut into chunks of
-    at most ``chunk_rows``; the chunks are hash-distributed before each is
-    expanded, so no task generates more than ``chunk_rows`` copies of a row.
+    Each row is cut into chunks of at most ``chunk_rows`` copies; the chunks
+    are hash-distributed before they are expanded.
     """
-    few = df.filter(F.col(count_col) <= chunk_rows).withColumn("_n", F.col(count_col))
-    many = (df.filter(F.col(count_col) > chunk_rows)
-            .withColumn("_chunk", F.explode(F.sequence(
-                F.lit(0).cast("bigint"), F.floor((F.col(count_col) - 1) / chunk_rows).cast("bigint"))))
-            .withColumn("_n", F.least(F.lit(chunk_rows).cast("bigint"),
-                                      F.col(count_col) - F.col("_chunk") * chunk_rows))
-            .repartition("_chunk", *S.SALES_COLUMNS)
-            .drop("_chunk"))
-    return (few.unionByName(many)
-            .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))))
-            .drop("_i", "_n"))
+    left = F.col(count_col) - F.col("_chunk") * chunk_rows
+    return (df.withColumn("_chunk", F.explode(F.expr(f"sequence(0L, ({count_col} - 1) div {chunk_rows})")))
+            .repartition("_chunk", *df.columns)
+            .withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"), F.least(F.lit(chunk_rows).cast("bigint"), left))))
+            .drop("_i", "_chunk"))
 
 
 # Reference SQL (DuckDB) for the cleaning queries, used by the tests. Copies

@@ -41,7 +41,8 @@ GBT_PARAMS = {
     "checkpointInterval": 10,
 }
 
-FIT_PARTITIONS = 8
+# Training rows per task of a fit.
+FIT_ROWS_PER_TASK = 50_000
 
 
 @dataclass
@@ -80,43 +81,23 @@ def _assemble(df: DataFrame, num_categories: int) -> DataFrame:
     return assembler.transform(with_cols)
 
 
-# Fitted models of this process, by the content of their training rows. A
-# fit is deterministic given its rows, settings and seed, so identical
-# training rows (the same fold seen by several reports) reuse one fit.
-_FITTED: dict[tuple, DemandModel] = {}
-
-
-def training_fingerprint(training: DataFrame) -> tuple[int, int, float]:
-    """(rows, XOR of row hashes, total units): one cheap aggregate over the rows."""
-    cols = ["week_start", "sku_id", "units_sold", *S.FEATURES]
-    row = training.agg(F.count("*"), F.bit_xor(F.xxhash64(*cols)), F.sum("units_sold")).first()
-    return int(row[0]), int(row[1] or 0), float(row[2] or 0.0)
-
-
-def fit_demand_model(training: DataFrame, num_categories: int, params: dict | None = None,
-                     reuse: bool = True) -> DemandModel:
+def fit_demand_model(training: DataFrame, num_categories: int, params: dict | None = None) -> DemandModel:
     """Fit the pooled model on training rows (all twelve features and units_sold).
 
-    Fails when there are no training rows. With ``reuse`` a fit of identical
-    rows and settings made earlier in this Spark application is returned.
+    Fails when there are no training rows.
     """
     settings = dict(GBT_PARAMS)
     settings.update(params or {})
     settings["maxBins"] = max(int(settings["maxBins"]), int(num_categories) + 1)
-    fingerprint = training_fingerprint(training)
-    rows = fingerprint[0]
+    rows = training.count()
     if rows == 0:
         raise ValueError("no training rows: the cutoff leaves no week with a full year of history")
-    key = (training.sparkSession.sparkContext.applicationId, fingerprint, int(num_categories),
-           tuple(sorted(settings.items())))
-    if reuse and key in _FITTED:
-        return _FITTED[key]
-    # A fixed layout: tree learning samples and sums by partition, so the fit
-    # would else depend on how the input happens to be split.
-    laid_out = training.repartition(FIT_PARTITIONS, "sku_id").sortWithinPartitions("sku_id", "week_start")
+    # A layout that follows from the training rows alone: tree learning samples
+    # and sums by partition, so the fit would else depend on how the input
+    # happens to be split.
+    tasks = 1 + rows // FIT_ROWS_PER_TASK
+    laid_out = training.repartition(tasks, "sku_id").sortWithinPartitions("sku_id", "week_start")
     data = _assemble(laid_out, num_categories).withColumn(
         "_label", F.col("units_sold") / F.col("_scale"))
     learner = GBTRegressor(featuresCol="features", labelCol="_label", weightCol="_scale", **settings)
-    fitted = DemandModel(learner.fit(data), int(num_categories), int(rows))
-    _FITTED[key] = fitted
-    return fitted
+    return DemandModel(learner.fit(data), int(num_categories), int(rows))

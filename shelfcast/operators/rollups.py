@@ -45,6 +45,12 @@ def weekly_sku_demand(clean: DataFrame) -> DataFrame:
             .select(*S.WEEKLY_COLUMNS))
 
 
+def weekly_totals(clean: DataFrame) -> DataFrame:
+    """Units and revenue per (week_start, sku_id): one small partial row per task and group."""
+    return clean.groupBy("week_start", "sku_id").agg(
+        F.sum("quantity").alias("units_sold"), F.sum("total_value").alias("revenue"))
+
+
 def approx_weekly_sku_demand(clean: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """``weekly_sku_demand`` with HyperLogLog++ distinct counts.
 

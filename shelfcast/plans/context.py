@@ -57,13 +57,18 @@ class RetailInputs:
     def weekly(self) -> DataFrame:
         return self.checkpointed(rollups.weekly_sku_demand(self.clean()))
 
+    @cached_property
+    def weekly_totals(self) -> DataFrame:
+        """Weekly units and revenue, for all that reads no distinct counts."""
+        return self.checkpointed(rollups.weekly_totals(self.clean()))
+
     @cached_property
     def stock(self) -> DataFrame:
         return rollups.inventory_by_sku(self.inventory)
 
     @cached_property
     def coded_panel(self) -> DataFrame:
-        return panel.coded_panel(self.weekly, self.sku_master)
+        return panel.coded_panel(self.weekly_totals, self.sku_master)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -75,7 +80,7 @@ class RetailInputs:
 
     @cached_property
     def latest_week(self):
-        return self.weekly.agg(F.max("week_start")).first()[0]
+        return self.weekly_totals.agg(F.max("week_start")).first()[0]
 
     @cached_property
     def num_categories(self) -> int:

@@ -18,6 +18,8 @@ writes the outputs that have no whole copy yet.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,10 +74,11 @@ def exploration_job(spark: SparkSession, outputs_dir: str, run_id: str) -> DataF
 def forecast_job(spark: SparkSession, tables_dir: str, outputs_dir: str, run_id: str,
                  cutoffs=backtest.DEFAULT_CUTOFFS, horizon: int = 8,
                  model_params: dict | None = None) -> DataFrame:
-    """Forecast stage: backtest per fold, then the final forecast; returns the forecast.
+    """Forecast stage: backtest per fold and the final forecast; returns the forecast.
 
-    The panel and its features are built once and checkpointed; four fits
-    follow (one per fold, one on all history), each a distributed MLlib job.
+    The panel and its features are built once and checkpointed. The four fits
+    (one per fold, one on all history) are independent and share the cluster:
+    each is a long row of small MLlib jobs.
     """
     shared_dir(spark)
     weekly = O.read_output(spark, outputs_dir, run_id, "weekly_sku_demand_clean")
@@ -88,17 +91,21 @@ def forecast_job(spark: SparkSession, tables_dir: str, outputs_dir: str, run_id:
         fold_rows = training.filter(F.col("week_start") <= F.lit(cutoff))
         return fit_demand_model(fold_rows, num_categories, model_params).scorer()
 
-    if not (O.output_complete(spark, outputs_dir, run_id, "forecast_backtest_predictions")
-            and O.output_complete(spark, outputs_dir, run_id, "forecast_backtest_metrics")):
-        preds = backtest.backtest_predictions(features, training, scorer_for, cutoffs, horizon)
-        preds = preds.checkpoint(eager=True)
-        _write(preds, outputs_dir, run_id, "forecast_backtest_predictions")
+    def write_final() -> None:
+        if not O.output_complete(spark, outputs_dir, run_id, "forecast_next_8_weeks"):
+            model = fit_demand_model(training, num_categories, model_params)
+            _write(forecast.final_forecast(features, model.scorer(), horizon), outputs_dir, run_id,
+                   "forecast_next_8_weeks")
+
+    with ThreadPoolExecutor(1) as pool:
+        final = pool.submit(write_final)
+        if not O.output_complete(spark, outputs_dir, run_id, "forecast_backtest_predictions"):
+            _write(backtest.backtest_predictions(features, training, scorer_for, cutoffs, horizon),
+                   outputs_dir, run_id, "forecast_backtest_predictions")
+        preds = O.read_output(spark, outputs_dir, run_id, "forecast_backtest_predictions")
         _write(backtest.model_backtest_metrics(preds, horizon), outputs_dir, run_id,
                "forecast_backtest_metrics")
-    if not O.output_complete(spark, outputs_dir, run_id, "forecast_next_8_weeks"):
-        model = fit_demand_model(training, num_categories, model_params)
-        final = forecast.final_forecast(features, model.scorer(), horizon)
-        _write(final, outputs_dir, run_id, "forecast_next_8_weeks")
+        final.result()
     return O.read_output(spark, outputs_dir, run_id, "forecast_next_8_weeks")
 
 

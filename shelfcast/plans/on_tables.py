@@ -45,7 +45,10 @@ def clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.sales_rejects(T.load_sales(spark, tables_dir, with_loaded_at=True))
+    """Rejected sales lines, written to a quarantine table and read back."""
+    out, run = _fresh_run(spark, "rejects")
+    O.write_output(cleaning.sales_rejects(T.load_sales(spark, tables_dir, with_loaded_at=True)), out, run, "sales_rejects")
+    return O.read_output(spark, out, run, "sales_rejects")
 
 
 def weekly_sku_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,15 +100,15 @@ def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return explore.weekly_trend(RetailInputs(spark, tables_dir).weekly)
+    return explore.weekly_trend(RetailInputs(spark, tables_dir).weekly_totals)
 
 
 def approx_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return explore.approx_weekly_trend(RetailInputs(spark, tables_dir).weekly)
+    return explore.approx_weekly_trend(RetailInputs(spark, tables_dir).weekly_totals)
 
 
 def top_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return explore.top_skus(RetailInputs(spark, tables_dir).weekly, 20)
+    return explore.top_skus(RetailInputs(spark, tables_dir).weekly_totals, 20)
 
 
 def recent_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,32 +116,32 @@ def recent_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recent_sku_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return explore.recent_sku_demand(RetailInputs(spark, tables_dir).weekly, 13)
+    return explore.recent_sku_demand(RetailInputs(spark, tables_dir).weekly_totals, 13)
 
 
 def slow_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = RetailInputs(spark, tables_dir)
-    return explore.slow_movers(rollups.anomaly_flags(inp.flags), inp.weekly, 13)
+    return explore.slow_movers(rollups.anomaly_flags(inp.flags), inp.weekly_totals, 13)
 
 
 def seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return explore.seasonality(RetailInputs(spark, tables_dir).weekly)
+    return explore.seasonality(RetailInputs(spark, tables_dir).weekly_totals)
 
 
 # ---------------------------------------------------------------- panel and features
 
 
 def week_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return panel.week_calendar(RetailInputs(spark, tables_dir).weekly)
+    return panel.week_calendar(RetailInputs(spark, tables_dir).weekly_totals)
 
 
 def dense_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = RetailInputs(spark, tables_dir)
-    return panel.dense_panel(inp.weekly, inp.sku_master)
+    return panel.dense_panel(inp.weekly_totals, inp.sku_master)
 
 
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return panel.calendar_features(panel.week_calendar(RetailInputs(spark, tables_dir).weekly))
+    return panel.calendar_features(panel.week_calendar(RetailInputs(spark, tables_dir).weekly_totals))
 
 
 def category_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,14 +338,14 @@ def decision_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sku_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = RetailInputs(spark, tables_dir)
-    return views.sku_series(explore.recent_weeks(inp.weekly, 13), naive_forecast_for(inp))
+    return views.sku_series(explore.recent_weeks(inp.weekly_totals, 13), naive_forecast_for(inp))
 
 
 def sku_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = RetailInputs(spark, tables_dir)
     fc = naive_forecast_for(inp)
     scored = risk.sku_risk_scoring(fc, inp.stock, inp.sku_master, inp.flags)
-    return views.sku_scorecard(scored, fc, scored.select("sku_id"))
+    return views.sku_scorecard(scored, fc)
 
 
 # ---------------------------------------------------------------- stage jobs

@@ -48,3 +48,17 @@ def test_forecast_ignores_data_after_the_cutoff(spark, sf_dir):
     train_after = panel.training_frame(panel.feature_panel(changed)).filter(
         F.col("week_start") <= F.lit(CUTOFF))
     assert sorted(map(tuple, train_before.collect())) == sorted(map(tuple, train_after.collect()))
+
+
+def test_tree_forecast_ignores_later_weeks_and_input_layout(spark, sf_dir):
+    inp = RetailInputs(spark, sf_dir)
+    later = F.col("week_start") > F.lit(CUTOFF)
+    changed = inp.coded_panel.withColumn("units_sold", F.when(later, F.col("units_sold") * 10 + 7).otherwise(F.col("units_sold")))
+
+    def run(coded, parts):
+        feats = panel.feature_panel(coded).repartition(parts).checkpoint()
+        rows = panel.training_frame(feats).filter(~later)
+        scorer = fit_demand_model(rows, inp.num_categories, {"maxIter": 3}).scorer()
+        return sorted(map(tuple, forecast.recursive_forecast(forecast.history_state(feats, CUTOFF), CUTOFF, scorer, 8).collect()))
+
+    assert run(inp.coded_panel, 3) == run(changed, 7)
