@@ -39,8 +39,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which the mix takes words, with how many; sources weigh 1, 2, 3 in turn."""
     shared_dir(spark)
     numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    sized = numbered.select(F.col("_row").alias("doc_id"), "source", mixing.word_count(F.col("text")).alias("size")).checkpoint()
-    mixed = mixing.mix_sources(sized).where("taken > 0").select(F.col("doc_id").alias("_row"), "size", "source_size", "target", "taken")
+    # Row numbers depend on how the files lie, so they only join: the order of the mix follows ids and texts.
+    sized = numbered.select("_row", F.xxhash64("doc_id", "text").alias("doc_id"), "source", mixing.word_count(F.col("text")).alias("size")).checkpoint()
+    mixed = mixing.mix_sources(sized).where("taken > 0").select("_row", "size", "source_size", "target", "taken")
     return numbered.drop("size", "source_size", "target", "taken").join(mixed, "_row").drop("_row")
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from shelfcast.llm import code_length, decontaminate, language, mixing, personal, repeats, secrets, simhash, toxicity, vectors
 from shelfcast.llm.spans import joined
 
@@ -200,3 +201,13 @@ def test_empty_tables(spark, docs):
                toxicity.score_toxicity(none, toxicity.train(none, labels)),
                vectors.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, label int, embedding array<float>"))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_pipeline_mix_does_not_depend_on_the_layout_of_files(spark, docs, tmp_path):
+    def taken(rows, name):
+        rows.write.parquet(f"{tmp_path}/{name}")
+        mixed = corpus_pipeline.mix(spark, spark.read.parquet(f"{tmp_path}/{name}"), "")
+        return sorted((r["doc_id"], r["taken"]) for r in mixed.collect())
+
+    first = taken(docs.repartition(2), "two")
+    assert first and first == taken(docs.repartition(7, "text"), "seven")
