@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 
@@ -175,7 +176,7 @@ def test_vectors_link_exactly(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in (900, 901, 902, 903, 904))
 
 
-def test_context_tree_gives_probabilities(docs):
+def test_context_tree_gives_probabilities(spark, docs):
     texts = [r["text"] or "" for r in docs.collect()]
     scored = code_length.score_texts(docs, docs).collect()
     words = [w for t in texts for w in [*lower(t).encode().split(), b""]]
@@ -186,9 +187,53 @@ def test_context_tree_gives_probabilities(docs):
         assert by_id[r["doc_id"]]["n_tokens"] == by_id[r["doc_id"]]["n_known"] == len(tokens)
         assert by_id[r["doc_id"]]["base_score"] == pytest.approx(sum(np.log10((words.count(t) + 1) / (n + v + 1)) for t in set(tokens) for _ in range(tokens.count(t))), rel=1e-9)
     assert all(r["score"] < 0 for r in scored)
-    depth = np.array([0, 0, 1, 1])
-    tree = code_length.ContextTree(depth, np.array([0, 0, 97, 98]), np.array([97, 98, 98, 97]), np.array([5, 5, 5, 5]))
-    assert np.allclose((10.0 ** tree.logs[1:].astype(float)).sum(1), 1)
+    # After contexts seen often, once and never, the chances of all 256 next bytes add up to one.
+    counted = {int.from_bytes(b"the t", "big") << 8 | ord("i"): 50, int.from_bytes(b"the t", "big") << 8 | ord("o"): 3, int.from_bytes(b"a net", "big") << 8 | 32: 1}
+    contexts = [int.from_bytes(c, "big") for c in (b"the t", b"a net", b"e net", b"zzzzz")]
+    keys = {c << 8 | x: 0 for c in contexts for x in range(256)} | counted
+    chances = {r["key"]: 10 ** r["value"] for r in code_length.byte_scores(spark.createDataFrame([*keys.items()], "key long, n long")).collect()}
+    assert all(sum(chances[c << 8 | x] for x in range(256)) == pytest.approx(1) for c in contexts)
+
+
+def test_every_counted_context_has_its_weight(spark):
+    # A made-up name that is rare among much other text, and texts that training does not have.
+    training = [prose(i, 400) for i in range(12)] + ["captain Xyloquint spoke"] * 3
+    texts = ["captain Xyloquint spoke", prose(3, 20), "a Xylophone", ""]
+    seen = {}
+    for text in training:
+        data = bytes(5) + lower(text).encode() + b"\0"
+        for i in range(5, len(data)):
+            for depth in range(6):
+                for place in range(8):
+                    node = data[i - depth:i], place, data[i] >> (8 - place)
+                    seen.setdefault(node, [0, 0])[data[i] >> (7 - place) & 1] += 1
+    own = {node: math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi) for node, (a, b) in seen.items()}
+    weighted, below = {}, {}
+    for node in sorted(seen, key=lambda x: -len(x[0])):
+        weighted[node] = own[node] if len(node[0]) == 5 else np.logaddexp(own[node], below[node]) - math.log(2)
+        if node[0]:
+            parent = node[0][1:], *node[1:]
+            below[parent] = below.get(parent, 0) + weighted[node]
+
+    def chance(data, i, place):
+        """Of a 1, mixed from the longest context seen to the shortest."""
+        nodes = [x for depth in range(6) if (x := (data[i - depth:i], place, data[i] >> (8 - place))) in seen]
+        mixed = None
+        for node in reversed(nodes):
+            estimate, stop = (seen[node][1] + 0.5) / (sum(seen[node]) + 1), math.exp(own[node] - math.log(2) - weighted[node])
+            mixed = estimate if mixed is None else stop * estimate + (1 - stop) * mixed
+        return 0.5 if mixed is None else mixed
+
+    def by_hand(text):
+        data = bytes(5) + lower(text).encode() + b"\0"
+        ones = [(chance(data, i, place), data[i] >> (7 - place) & 1) for i in range(5, len(data)) for place in range(8)]
+        return sum(math.log10(p if bit else 1 - p) for p, bit in ones)
+
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    learned = spark.createDataFrame([(t,) for t in training], "text string")
+    for most in (1, 1 << 22):
+        got = {r["doc_id"]: r["score"] for r in code_length.score_texts(docs, learned, most_grams=most).collect()}
+        assert [got[i] for i in range(len(texts))] == pytest.approx([by_hand(t) for t in texts], rel=1e-5)
 
 
 def test_empty_tables(spark, docs):
