@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.spans import matches, named
+from shelfcast.llm.spans import apart_from, matches
 from shelfcast.session import shared_dir
 
 # \G or the look-behind lets a match begin only where a run of its characters
@@ -35,27 +35,31 @@ def _luhn(digits: Column) -> Column:
     return total % 10 == 0
 
 
+def _context(found: Column) -> Column:
+    """The word before a match, in lower case."""
+    return F.lower(F.regexp_extract(found["before"], r"(\S+)[\s(+\"']*$", 1)).alias("context")
+
+
 def known_formats(text: Column) -> Column:
-    """E-mail and IP addresses, card and phone numbers, as named spans."""
+    """E-mail and IP addresses, card and phone numbers, as named spans with a hash of their ``value`` and the ``context`` before them."""
     digits = lambda x: F.regexp_replace(x["value"], "[^0-9]", "")
     ip = F.filter(matches(text, IP), lambda x: F.forall(F.split(x["value"], r"\."), lambda p: F.coalesce(p.try_cast("int") <= 255, F.lit(False))))
     card = F.filter(matches(text, CARD), lambda x: F.when(F.char_length(digits(x)).between(12, 19), _luhn(digits(x))).otherwise(False))
     phone = F.filter(matches(text, PHONE), lambda x: F.char_length(digits(x)).between(9, 15))
-    return F.concat(*(named(spans, i, kind) for i, (kind, spans) in enumerate(zip(KINDS, (matches(text, EMAIL), ip, card, phone)))))
+    spans = lambda i, kind, found: F.transform(found, lambda x: F.struct(
+        x["start"].alias("start"), F.lit(i).alias("order"), F.lit(kind).alias("kind"), x["end"].alias("end"), F.xxhash64(x["value"]).alias("value"), _context(x)))
+    return F.concat(*(spans(i, kind, found) for i, (kind, found) in enumerate(zip(KINDS, (matches(text, EMAIL), ip, card, phone)))))
 
 
 def _in_context(text: Column, known: Column) -> Column:
-    """(start, end, value, kind, context) of seeds and other identifiers that a word introduces.
+    """(start, end, value, kind, context) of all known spans, the seeds, and of identifiers apart from them, if a word introduces them.
 
-    The context is that word, in lower case. ``kind`` is null for identifiers
-    of unknown format.
+    ``kind`` is null for identifiers of unknown format.
     """
-    found = F.filter(matches(text, IDENTIFIER), lambda x: F.char_length(x["value"]) >= 6)
-    overlapping = lambda x: F.filter(known, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
-    tokens = F.transform(found, lambda x: F.struct(
-        x["start"].alias("start"), x["end"].alias("end"), F.xxhash64(x["value"]).alias("value"),
-        F.get(overlapping(x), F.lit(0))["kind"].alias("kind"),
-        F.lower(F.regexp_extract(x["before"], r"(\S+)[\s(+\"']*$", 1)).alias("context")))
+    others = F.filter(apart_from(matches(text, IDENTIFIER), known), lambda x: F.char_length(x["value"]) >= 6)
+    token = lambda x, value, kind, context: F.struct(x["start"].alias("start"), x["end"].alias("end"), value.alias("value"), kind.alias("kind"), context.alias("context"))
+    tokens = F.concat(F.transform(known, lambda x: token(x, x["value"], x["kind"], x["context"])),
+                      F.transform(others, lambda x: token(x, F.xxhash64(x["value"]), F.lit(None).cast("string"), _context(x))))
     return F.filter(tokens, lambda x: x["context"] != "")
 
 
@@ -90,6 +94,7 @@ def find_personal_data(docs: DataFrame, least_score: float = 0.8) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     found = docs.withColumn("known", known_formats(F.col("text"))).withColumn("_tokens", _in_context(F.col("text"), F.col("known")))
+    found = found.withColumn("known", F.transform("known", lambda x: F.struct(*(x[c].alias(c) for c in ("start", "order", "kind", "end")))))
     found = found.drop("text", "introduced").withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     tokens = found.select("_row", F.inline("_tokens")).select("_row", "start", "end", "value", "kind", "context")
     contexts = confident_contexts(tokens, least_score).select("context").checkpoint()

@@ -137,6 +137,17 @@ def test_contexts_introduce_unseen_identifiers(spark):
     assert found[50] == "introduced:6:15" and found[51] == ""
 
 
+def test_every_known_format_teaches_its_context(spark):
+    # Made-up phone numbers with blanks, addresses without a digit and cards in groups of four.
+    cards = ["4111 1111 1111 1111", "5500 0055 5555 5559", "6011 0000 0000 0004", "4012 8888 8888 1881", "5105 1051 0510 5100", "5555 5555 5555 4444",
+             "6011 1111 1111 1117", "4242 4242 4242 4242", "4000 0566 5566 5556", "5200 8282 8282 8210"]
+    texts = [f"phone: +1 (743) 555-38{i} or mail: {chr(97 + i - 10)}nna@example.org or card: {c}" for i, c in enumerate(cards, 10)]
+    docs = spark.createDataFrame([*enumerate(texts), (50, "phone: 743-555-3824"), (51, "mail: anna7.example"), (52, "card: ZX-993812"), (53, "box (12) ZX-100000")],
+                                 "doc_id long, text string")
+    found = {r[0]: r[1] for r in personal.find_personal_data(docs).select("doc_id", joined("introduced")).collect()}
+    assert [found[i] for i in range(50, 54)] == ["introduced:7:19", "introduced:6:19", "introduced:6:15", ""]
+
+
 def test_languages(spark):
     english, greek = "the harbour was quiet and the boats were home", "το λιμάνι ήταν ήσυχο και οι βάρκες ήταν εδώ"
     german = "der Hafen war ruhig und die Boote waren zu Hause"
