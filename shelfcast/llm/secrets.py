@@ -15,7 +15,7 @@ ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 #: Kinds in order. Runs are written so that a match takes a whole run at once.
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{16,}"
-TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}"
 #: Alphabets of the encodings that a token can have, narrowest first.
 ALPHABETS = {
     "^[0-9A-Fa-f]+$": "0123456789abcdef",
@@ -68,13 +68,14 @@ def randomness(value: Column) -> Column:
 
 
 def random_tokens(text: Column, known: Column) -> Column:
-    """Long tokens apart from the known spans, each with its length and the evidence that it is random."""
+    """Tokens of 12 characters or more apart from the known spans, each with its length and the evidence that it is random."""
     return F.transform(apart_from(matches(text, TOKEN), known), lambda x: F.struct(
         x["start"].alias("start"), x["end"].alias("end"), randomness(x["value"]).alias("evidence")))
 
 
 def _band(length: Column) -> Column:
-    return F.least(F.lit(12), F.floor(F.log2(length.cast("double")))).cast("int")
+    """Each length below 32 by itself, as evidence grows fast there; then one band per doubling."""
+    return F.when(length < 32, length).otherwise(F.least(F.lit(39), F.floor(F.log2(length.cast("double"))) + 27)).cast("int")
 
 
 def evidence_limits(tokens: DataFrame, false_share: float = 0.01, steps: int = 50) -> dict[int, float]:
@@ -100,8 +101,8 @@ def evidence_limits(tokens: DataFrame, false_share: float = 0.01, steps: int = 5
 
 def over_limits(tokens: Column, limits: dict[int, float]) -> Column:
     """Named spans of the tokens whose evidence reaches the limit of their length."""
-    reached = lambda x: F.coalesce(*(F.when(_band(x["end"] - x["start"]) == band, x["evidence"] >= least)
-                                     for band, least in limits.items()), F.lit(False))
+    least = F.array(*(F.lit(limits.get(band)).cast("double") for band in range(40)))
+    reached = lambda x: F.coalesce(x["evidence"] >= F.get(least, _band(x["end"] - x["start"])), F.lit(False))
     return named(F.filter(tokens, reached), 3, "random")
 
 

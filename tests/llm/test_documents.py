@@ -127,6 +127,19 @@ def test_secrets_and_personal_data(spark):
     assert found[5] == "email:5:22,phone:26:43,ip:61:70,card:77:96"
 
 
+def test_short_random_tokens_are_secrets(spark):
+    # Keys of 12 to 19 characters, made up for the test, among ordinary words of the same lengths.
+    chooser = random.Random(7)
+    keys = ["".join(chooser.choice("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789") for _ in range(n)) for n in range(12, 20)]
+    words = ["construction", "international", "responsibility", "acknowledgement", "responsibilities", "misrepresentation", "telecommunications", "interdenominational"]
+    rows = [*((i, f"use {k} here") for i, k in enumerate(keys)), *((100 + i, f"the {words[i % 8]} of it") for i in range(80))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r[0]: r[1] for r in secrets.find_secrets(docs).select("doc_id", joined("random")).collect()}
+    assert found == {i: f"random:4:{4 + len(keys[i])}" if i < 100 else "" for i, _ in rows}
+    masked = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(docs).collect()}
+    assert masked == {i: "use [SECRET] here" if i < 100 else text for i, text in rows}
+
+
 def test_contexts_introduce_unseen_identifiers(spark):
     # Made-up card numbers teach the context "card:", which then introduces a number of another format.
     cards = ["4111111111111111", "5500005555555559", "340000000000009", "6011000000000004", "30000000000004", "4012888888881881",
