@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import code_length, decontaminate, language, mixing, personal, repeats, secrets, simhash, toxicity, vectors
+from shelfcast.llm import code_length, decontaminate, language, mixing, pages, personal, phrases, repeats, secrets, simhash, toxicity, vectors
 from shelfcast.llm.spans import joined
 from shelfcast.llm.text import held_out
 
@@ -92,3 +92,14 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes of every document in strings of 100 bytes that come earlier too, and a digest of the others."""
     cut = repeats.repeated_bytes(_table(spark, tables_dir, "documents").select("doc_id", "text"), length=100)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"), by="lang", least=100, longest=5, most=2000)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, and its length in code points."""
+    texts = pages.main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
