@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import schemas as S
-from shelfcast.operators import backtest, cleaning, explore, forecast, panel, quality, risk, rollups
+from shelfcast.operators import backtest, cleaning, explore, forecast, keys, panel, quality, replenish, risk, rollups, selection
 from shelfcast.operators.model import fit_demand_model
 from shelfcast.session import shared_dir
 from shelfcast.sources import outputs as O
@@ -49,8 +49,8 @@ def _write(df: DataFrame, outputs_dir: str, run_id: str, name: str, order_by=Non
 def demand_ingest_job(spark: SparkSession, tables_dir: str, outputs_dir: str, run_id: str) -> DataFrame:
     """Ingest stage; returns the weekly SKU demand table as written."""
     T.require_inputs(spark, tables_dir)
-    side = {name: cleaning.dedupe_table(T.read_table(spark, tables_dir, name)) for name in S.SIDE_TABLES}
     raw_side = {name: T.read_table(spark, tables_dir, name) for name in S.SIDE_TABLES}
+    side = {name: cleaning.dedupe_table(table) for name, table in raw_side.items()}
     weekly = rollups.weekly_sku_demand(cleaning.clean_sales(T.load_sales(spark, tables_dir)))
     _write(weekly, outputs_dir, run_id, "weekly_sku_demand_clean",
            order_by=[F.col("sku_id").asc(), F.col("week_start").asc()])
@@ -133,17 +133,62 @@ def _stage_done(spark: SparkSession, outputs_dir: str, run_id: str, names) -> bo
     return all(O.output_complete(spark, outputs_dir, run_id, n) for n in names)
 
 
-REFRESH_PREFIX = "refresh-"
-REFRESH_DONE = "refresh_done"
+def store_transfer_job(spark: SparkSession, tables_dir: str, outputs_dir: str, run_id: str) -> DataFrame:
+    """Plan transfers of spare stock between stores; returns store_transfers and writes what is left as units_to_buy."""
+    clean = cleaning.clean_sales(T.load_sales(spark, tables_dir))
+    if not O.output_complete(spark, outputs_dir, run_id, "store_balance"):
+        latest = clean.agg(F.max("week_start")).first()[0]
+        balance = replenish.store_balance(clean, *(T.read_table(spark, tables_dir, name) for name in (S.INVENTORY, S.SKU_MASTER, S.STORE_MASTER)),
+                                          latest_week=latest or "1970-01-05")
+        _write(balance, outputs_dir, run_id, "store_balance")
+    balance = O.read_output(spark, outputs_dir, run_id, "store_balance")
+    _write(replenish.store_transfers(balance), outputs_dir, run_id, "store_transfers")
+    transfers = O.read_output(spark, outputs_dir, run_id, "store_transfers")
+    _write(replenish.units_to_buy(balance, transfers), outputs_dir, run_id, "units_to_buy")
+    return transfers
+
+
+def key_repair_job(spark: SparkSession, tables_dir: str, outputs_dir: str, run_id: str) -> DataFrame:
+    """List keys that no master has, with the master key each stands for, and write the tables with those repaired.
+
+    Repaired are the sales, stock and flag tables, under their own names.
+    """
+    tables = {name: T.read_table(spark, tables_dir, name) for name in keys.REPAIRED_KEYS}
+    masters = {"sku_id": T.read_table(spark, tables_dir, S.SKU_MASTER), "store_id": T.read_table(spark, tables_dir, S.STORE_MASTER)}
+    _write(keys.unknown_keys(tables, masters), outputs_dir, run_id, "unknown_keys")
+    # The list as written has a known size: where it is small, the large tables need no shuffle.
+    found = O.read_output(spark, outputs_dir, run_id, "unknown_keys")
+    for name, table in tables.items():
+        _write(keys.repair_keys(table, name, found), outputs_dir, run_id, name)
+    return found
+
+
+def forecast_selection_job(spark: SparkSession, tables_dir: str, outputs_dir: str, run_id: str,
+                           model_params: dict | None = None) -> DataFrame:
+    """Forecast every SKU by the method with its least backtest error; returns selected_forecast.
+
+    Takes the model's backtest and forecast from ``forecast_job`` of the same
+    run, so each model is fitted once.
+    """
+    if not O.output_complete(spark, outputs_dir, run_id, "weekly_sku_demand_clean"):
+        weekly = rollups.weekly_sku_demand(cleaning.clean_sales(T.load_sales(spark, tables_dir)))
+        _write(weekly, outputs_dir, run_id, "weekly_sku_demand_clean")
+    model_forecast = forecast_job(spark, tables_dir, outputs_dir, run_id, model_params=model_params)
+    sku_master = T.read_table(spark, tables_dir, S.SKU_MASTER)
+    weekly = O.read_output(spark, outputs_dir, run_id, "weekly_sku_demand_clean")
+    features = panel.feature_panel(panel.coded_panel(weekly, sku_master)).checkpoint(eager=True)
+    fixed = forecast.fixed_weight_scorer()
+    errors = selection.method_errors(
+        sku_master, O.read_output(spark, outputs_dir, run_id, "forecast_backtest_predictions"),
+        backtest.backtest_predictions(features, panel.training_frame(features), lambda cutoff: fixed))
+    latest = features.agg(F.max("week_start")).first()[0]
+    state = forecast.history_state(features, latest)
+    forecasts = {"seasonal_naive": forecast.seasonal_naive_forecast(state, latest), "fixed_weight": forecast.recursive_forecast(state, latest, fixed), "model": model_forecast}
+    _write(selection.selected_forecast(errors.checkpoint(eager=True), forecasts), outputs_dir, run_id, "selected_forecast")
+    return O.read_output(spark, outputs_dir, run_id, "selected_forecast")
 
 
-def _unfinished_refresh(spark: SparkSession, outputs_dir: str) -> str | None:
-    for run_id in reversed(O.list_dirs(spark, outputs_dir)):
-        if run_id.startswith(REFRESH_PREFIX):
-            if O.output_complete(spark, outputs_dir, run_id, REFRESH_DONE):
-                return None
-            return run_id
-    return None
+REFRESH_PREFIX = "refresh-"
 
 
 def end_to_end_refresh(spark: SparkSession, tables_dir: str, outputs_dir: str,
@@ -154,7 +199,7 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str, outputs_dir: str,
     each stage whose outputs are all whole is skipped, so the resumed run
     ends with the same fourteen outputs as an uninterrupted one.
     """
-    run_id = _unfinished_refresh(spark, outputs_dir) or REFRESH_PREFIX + O.new_run_id()
+    run_id = O.open_run(spark, outputs_dir, REFRESH_PREFIX)
     if not _stage_done(spark, outputs_dir, run_id, INGEST_OUTPUTS):
         demand_ingest_job(spark, tables_dir, outputs_dir, run_id)
     if not _stage_done(spark, outputs_dir, run_id, EXPLORE_OUTPUTS):
@@ -164,7 +209,7 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str, outputs_dir: str,
     if not _stage_done(spark, outputs_dir, run_id, RISK_OUTPUTS):
         risk_job(spark, tables_dir, outputs_dir, run_id)
     summary = O.read_output(spark, outputs_dir, run_id, "risk_impact_summary")
-    _write(spark.range(1).select(F.lit(run_id).alias("run_id")), outputs_dir, run_id, REFRESH_DONE)
+    O.close_run(spark, outputs_dir, run_id)
     return summary
 
 

@@ -13,15 +13,17 @@ the latest week, which is reproducible without a learner; the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import schemas as S
-from shelfcast.operators import backtest, cleaning, explore, forecast, panel, quality, risk, rollups, views
+from shelfcast.operators import backtest, cleaning, explore, forecast, panel, promotions, quality, replenish, risk, rollups, selection, views
 from shelfcast.operators.model import fit_demand_model as fit_model
 from shelfcast.plans import jobs
 from shelfcast.plans.context import RetailInputs
-from shelfcast.session import new_work_dir
+from shelfcast.session import new_work_dir, shared_dir
 from shelfcast.sources import outputs as O
 from shelfcast.sources import tables as T
 
@@ -256,6 +258,12 @@ def model_backtest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtest.model_backtest_metrics(model_backtest_predictions(spark, tables_dir))
 
 
+def category_forecast_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = RetailInputs(spark, tables_dir)
+    preds = backtest.backtest_predictions(inp.features, inp.training, _fold_model_scorer(inp))
+    return selection.category_forecast_bias(preds, inp.sku_master)
+
+
 def backtest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtest.backtest_summary(model_backtest_metrics(spark, tables_dir))
 
@@ -348,42 +356,83 @@ def sku_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.sku_scorecard(scored, fc)
 
 
+# ---------------------------------------------------------------- decisions
+
+
+def promotion_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = RetailInputs(spark, tables_dir)
+    return promotions.promotion_lift(inp.clean(), inp.table(S.PROMOTIONS))
+
+
+def safety_stock_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = RetailInputs(spark, tables_dir)
+    return replenish.safety_stock_review(inp.coded_panel, inp.stock)
+
+
 # ---------------------------------------------------------------- stage jobs
 #
-# Each job run writes its outputs under a fresh folder in the shared folder
-# named by spark.checkpoint.dir, and returns its main output read back.
+# Each job writes its outputs under a folder in the shared folder named by
+# spark.checkpoint.dir, and returns its main output read back. The folder's
+# name follows from the inputs, so that a job that stopped goes on where it
+# was when it is called again; after a whole run the next one starts anew.
 
 
 def _fresh_run(spark: SparkSession, label: str) -> tuple[str, str]:
     return new_work_dir(spark, label), O.new_run_id()
 
 
+def _resumable(spark: SparkSession, label: str, tables_dir: str, job: Callable[[str, str], DataFrame]) -> DataFrame:
+    """Run ``job(outputs_dir, run_id)``, continuing the run before if that stopped."""
+    out = f"{shared_dir(spark)}/{label}-{T.fingerprint(spark, tables_dir)}"
+    run = O.open_run(spark, out)
+    result = job(out, run)
+    O.close_run(spark, out, run)
+    return result
+
+
 def demand_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, run = _fresh_run(spark, "ingest")
-    return jobs.demand_ingest_job(spark, tables_dir, out, run)
+    return _resumable(spark, "ingest", tables_dir, lambda out, run: jobs.demand_ingest_job(spark, tables_dir, out, run))
 
 
 def exploration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, run = _fresh_run(spark, "explore")
-    jobs.demand_ingest_job(spark, tables_dir, out, run)
-    return jobs.exploration_job(spark, out, run)
+    def job(out: str, run: str) -> DataFrame:
+        jobs.demand_ingest_job(spark, tables_dir, out, run)
+        return jobs.exploration_job(spark, out, run)
+    return _resumable(spark, "explore", tables_dir, job)
 
 
 def forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, run = _fresh_run(spark, "forecast")
-    jobs.demand_ingest_job(spark, tables_dir, out, run)
-    return jobs.forecast_job(spark, tables_dir, out, run)
+    def job(out: str, run: str) -> DataFrame:
+        jobs.demand_ingest_job(spark, tables_dir, out, run)
+        return jobs.forecast_job(spark, tables_dir, out, run)
+    return _resumable(spark, "forecast", tables_dir, job)
 
 
 def risk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, run = _fresh_run(spark, "risk")
-    jobs.demand_ingest_job(spark, tables_dir, out, run)
-    jobs.forecast_job(spark, tables_dir, out, run)
-    return jobs.risk_job(spark, tables_dir, out, run)
+    def job(out: str, run: str) -> DataFrame:
+        jobs.demand_ingest_job(spark, tables_dir, out, run)
+        jobs.forecast_job(spark, tables_dir, out, run)
+        return jobs.risk_job(spark, tables_dir, out, run)
+    return _resumable(spark, "risk", tables_dir, job)
 
 
 def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.end_to_end_refresh(spark, tables_dir, new_work_dir(spark, "refresh"))
+    return jobs.end_to_end_refresh(spark, tables_dir, f"{shared_dir(spark)}/refresh-{T.fingerprint(spark, tables_dir)}")
+
+
+def store_transfer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock transfers between stores that cover the coming eight weeks; the rest is written as units to buy."""
+    return _resumable(spark, "transfers", tables_dir, lambda out, run: jobs.store_transfer_job(spark, tables_dir, out, run))
+
+
+def key_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys that no master has, with the master keys they stand for; the repaired tables are written."""
+    return _resumable(spark, "keys", tables_dir, lambda out, run: jobs.key_repair_job(spark, tables_dir, out, run))
+
+
+def forecast_selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every SKU's next eight weeks by the method that served it best in the backtest."""
+    return _resumable(spark, "selection", tables_dir, lambda out, run: jobs.forecast_selection_job(spark, tables_dir, out, run))
 
 
 def export_outputs_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ DECLARED_TYPES: dict[str, dict[str, T.DataType]] = {
     },
     STORE_MASTER: {"store_id": T.StringType()},
     CUSTOMER_MASTER: {"customer_id": T.StringType()},
-    PROMOTIONS: {"promo_id": T.StringType()},
+    PROMOTIONS: {"promo_id": T.StringType(), "start_date": T.DateType(), "end_date": T.DateType()},
 }
 
 # Columns each table must carry for the jobs to run, in the order they are reported.

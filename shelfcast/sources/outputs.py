@@ -38,6 +38,23 @@ def _attempt_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
 
 
+RUN_DONE = "run_done"
+
+
+def open_run(spark: SparkSession, outputs_dir: str, prefix: str = "") -> str:
+    """The run to write to: the newest one under ``outputs_dir`` if it stopped before its end, else a new one."""
+    runs = [run_id for run_id in list_dirs(spark, outputs_dir) if run_id.startswith(prefix)]
+    if runs and not output_complete(spark, outputs_dir, runs[-1], RUN_DONE):
+        return runs[-1]
+    return prefix + new_run_id()
+
+
+def close_run(spark: SparkSession, outputs_dir: str, run_id: str) -> None:
+    """Mark a run as finished, so that the next one starts anew."""
+    if not output_complete(spark, outputs_dir, run_id, RUN_DONE):
+        write_output(spark.createDataFrame([(run_id,)], "run_id string"), outputs_dir, run_id, RUN_DONE)
+
+
 def output_dir(outputs_dir: str, run_id: str, name: str) -> str:
     return f"{outputs_dir.rstrip('/')}/{run_id}/{name}"
 

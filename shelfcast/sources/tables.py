@@ -3,10 +3,12 @@
 Tables live in one folder, one table per ``<name>.parquet`` (or
 ``<name>.csv``, a headed CSV file or folder). Columns are bound by name and
 cast to their declared types; extra stored columns pass through untouched.
+Of CSV files, empty cells and the usual marks for missing values are NULL.
 """
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast import schemas as S
+from shelfcast.sources.csv_files import csv_columns, read_csv
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -41,13 +44,25 @@ def table_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str
 
 def _read_stored(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     if fmt == "csv":
-        # Every CSV column is read as text and cast by name afterwards, so a
-        # column order different from the declared one cannot shift values.
-        return (spark.read.option("header", True).option("escape", '"')
-                .option("multiLine", True).option("inferSchema", False).csv(path))
+        # Text throughout, cast by name afterwards: the order of columns is free.
+        return read_csv(spark, path)
     return spark.read.parquet(path)
 
 
+def fingerprint(spark: SparkSession, tables_dir: str) -> str:
+    """A digest of the names, sizes and times of all files of the input tables."""
+    files = [tables_dir]
+    for name in S.REQUIRED_TABLES:
+        found = table_location(spark, tables_dir, name)
+        if found:
+            fs, hpath = _hadoop_path(spark, found[0])
+            listed = fs.listFiles(hpath, True)
+            while listed.hasNext():
+                file = listed.next()
+                files.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()[:16]
+
+
 def _bind(df: DataFrame, name: str, columns: tuple[str, ...] | None) -> DataFrame:
     declared = S.DECLARED_TYPES.get(name, {})
     wanted = list(columns) if columns is not None else df.columns
@@ -132,7 +147,7 @@ def require_inputs(spark: SparkSession, tables_dir: str) -> None:
         if found is None:
             problems.append(f"table {name} is missing")
             continue
-        stored_cols = _read_stored(spark, *found).columns
+        stored_cols = csv_columns(spark, found[0]) if found[1] == "csv" else spark.read.parquet(found[0]).columns
         missing = [c for c in S.REQUIRED_COLUMNS[name] if c not in stored_cols]
         if missing:
             problems.append(f"table {name} lacks column(s) {', '.join(missing)}")
