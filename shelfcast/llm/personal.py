@@ -36,8 +36,8 @@ def _luhn(digits: Column) -> Column:
 
 
 def _context(found: Column) -> Column:
-    """The word before a match, in lower case."""
-    return F.lower(F.regexp_extract(found["before"], r"(\S+)[\s(+\"']*$", 1)).alias("context")
+    """The word before a match, in lower case: the first one of the reversed text between it and the match before."""
+    return F.lower(F.reverse(F.regexp_extract(F.reverse(found["before"]), r"^[\s(+\"']*(\S+)", 1))).alias("context")
 
 
 def known_formats(text: Column) -> Column:

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.spans import apart_from, matches, named
-from shelfcast.session import shared_dir
+from shelfcast.llm.spans import apart_from, let, masked, matches, named
+from shelfcast.session import new_work_dir, shared_dir
 
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 #: Kinds in order. Runs are written so that a match takes a whole run at once.
@@ -51,7 +51,7 @@ def randomness(value: Column) -> Column:
     alphabet = F.lit(float(len(ALPHABETS[""])))
     for pattern, symbols in reversed([x for x in ALPHABETS.items() if x[0]]):
         alphabet = F.when(value.rlike(pattern), float(len(symbols))).otherwise(alphabet)
-    letters = F.transform(F.sequence(F.lit(1), F.char_length(value)), lambda i: F.substring(value, i, F.lit(1)))
+    letters = F.split(value, "")
     squares = F.aggregate(F.array_distinct(letters), F.lit(0.0), lambda s, c: s + F.pow(n - F.char_length(F.replace(value, c, F.lit(""))), F.lit(2)))
     chi_squared = alphabet * squares / n - n
     expected = alphabet * (1 + (n - 1) * SAME_TWO) - n
@@ -117,20 +117,15 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     return found.withColumn("random", over_limits(F.col("tokens"), evidence_limits(found, false_share))).drop("tokens")
 
 
-def redact(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
-    """The text with every span, or run of overlapping spans, replaced by ``mask``."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    cut = F.aggregate(F.array_sort(spans), start, lambda s, x: F.when(x["start"] < s["at"], F.struct(
-        F.greatest(s["at"], x["end"]).alias("at"), s["done"].alias("done"))).otherwise(F.struct(
-            x["end"].alias("at"), F.concat(s["done"], F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(mask)).alias("done"))))
-    return F.when(F.size(spans) > 0, F.concat(cut["done"], F.substring(text, cut["at"] + 1, F.char_length(text)))).otherwise(text)
-
-
 def redact_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     """Replace all secrets in ``text`` by a mask; ``n_chars``, where there is one, follows the new text."""
-    found = docs.withColumn("_known", known_formats(F.col("text"))).withColumn("_tokens", random_tokens(F.col("text"), F.col("_known")))
-    limits = evidence_limits(found.select(F.col("_tokens").alias("tokens")), false_share)
-    clean = found.withColumn("text", redact(F.col("text"), F.concat("_known", over_limits(F.col("_tokens"), limits))))
-    if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(docs.columns)
+    spark = docs.sparkSession
+    spans = lambda known: F.struct(known.alias("known"), random_tokens(F.col("text"), known).alias("tokens"))
+    # Written once, as the limits follow from all tokens and the texts are masked after that.
+    folder = new_work_dir(spark, "secrets")
+    docs.select(F.struct("*").alias("doc"), let(known_formats(F.col("text")), spans).alias("spans")).write.parquet(folder)
+    found = spark.read.parquet(folder)
+    limits = evidence_limits(found.select("spans.tokens"), false_share)
+    clean = found.select("doc", masked(F.col("doc.text"), F.concat("spans.known", over_limits(F.col("spans.tokens"), limits)), "[SECRET]").alias("clean"))
+    new = {"text": F.col("clean"), "n_chars": F.char_length("clean")}
+    return clean.select(*((new[f.name].cast(f.dataType) if f.name in new else F.col("doc")[f.name]).alias(f.name) for f in docs.schema))
