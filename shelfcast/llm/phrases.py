@@ -21,7 +21,7 @@ from shelfcast.session import shared_dir
 PIECE_ENDS = byte_table(b".,;:!?\n\x0b\x0c\r")
 _IN_WORD = ~(PIECE_ENDS | byte_table(b" \t"))
 #: Words that one task mines at a time.
-SHARD_WORDS = 1 << 22
+SHARD_WORDS = 3 << 20
 
 
 class _Words:
@@ -34,9 +34,9 @@ class _Words:
         piece = np.cumsum(PIECE_ENDS[self.data])[self.starts] + self.row
         last = np.flatnonzero(np.append(piece[1:] != piece[:-1], True)) if len(piece) else piece
         self.left = np.repeat(last, np.diff(last, prepend=-1)) - np.arange(len(piece)) + 1
-        # Groups are part of a phrase's hash, so that one table serves all of them.
+        # Groups are part of every word's hash, so that one table serves all of them.
         groups = rows.column("group_hash").to_numpy().view(np.uint64)
-        self.hashes, self.groups = SpanHashes(self.data).of(self.starts, self.ends), groups[self.row]
+        self.hashes = _mixed(SpanHashes(self.data).of(self.starts, self.ends) ^ groups[self.row])
 
     def texts(self, first: np.ndarray, words: np.ndarray) -> pa.Array:
         """The phrases of so many words from each first word on, joined by single spaces."""
@@ -58,20 +58,20 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _phrases(hashes: np.ndarray, groups: np.ndarray, left: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _phrases(hashes: np.ndarray, left: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(words, first word of each phrase, its hash) for one word up to ``longest``.
 
     ``send`` a mask of the phrases worth extending: longer ones hold two of these.
     """
-    at, so_far = np.arange(len(hashes)), hashes
+    at, so_far = np.arange(len(hashes), dtype=np.int32), hashes
     for n in range(1, longest + 1):
-        kept = yield n, at, _mixed(so_far ^ groups[at])
+        kept = yield n, at, so_far
         alive = np.zeros(len(hashes) + 1, bool)
         alive[at[kept]] = True
         at, so_far = at[kept], so_far[kept]
         longer = (left[at] > n) & alive[at + 1]
         at, so_far = at[longer], so_far[longer]
-        so_far = _mixed(so_far * np.uint64(3) + np.uint64(n)) + hashes[at + n]
+        so_far = _mixed(so_far * np.uint64(3) + hashes[at + n])
 
 
 def _counts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,10 +100,11 @@ def _mine(shard: list[tuple[np.ndarray, ...]], longest: int, least: int, total:
 
     The row without a hash has that unseen count.
     """
-    hashes, groups, left = map(np.concatenate, zip(*shard))
+    hashes, left = map(np.concatenate, zip(*shard))
+    shard.clear()
     unseen = -(-least * len(hashes) // total) - 1
     found, over = [], []
-    levels = _phrases(hashes, groups, left, longest)
+    levels = _phrases(hashes, left, longest)
     _, _, keys = next(levels)
     while True:
         values, counts = _counts(keys)
@@ -144,11 +145,11 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
         shard, size = [], 0
         for chunk in text_chunks(batches):
             words = _Words(*chunk)
-            shard.append((words.hashes, words.groups, np.minimum(words.left, longest).astype(np.uint8)))
+            shard.append((words.hashes, np.minimum(words.left, longest).astype(np.uint8)))
             size += len(words.hashes)
             if size >= SHARD_WORDS:
                 yield _mine(shard, longest, least, total)
-                shard, size = [], 0
+                size = 0
         if size:
             yield _mine(shard, longest, least, total)
 
@@ -164,7 +165,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
         likely = _Marks(bits, table)
         for chunk in text_chunks(batches, chunk_bytes=8 << 20):
             words = _Words(*chunk)
-            levels = _phrases(words.hashes, words.groups, words.left, longest)
+            levels = _phrases(words.hashes, words.left, longest)
             n, at, keys = next(levels)
             while True:
                 kept = likely.has(keys)
