@@ -141,15 +141,20 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
     totals = texts.mapInArrow(total_words, "group string, total long").groupBy("group").agg(F.sum("total").alias("total")).checkpoint()
     total = totals.agg(F.sum("total")).first()[0] or 0
 
+    # A phrase may go unseen in a shard as often as its share of ``least`` says, rounded up, less one. Shards that
+    # end just before the share passes a whole number therefore leave least in doubt.
+    whole_share = total / least
+    most_words = max(1, SHARD_WORDS // max(1, whole_share)) * whole_share if whole_share <= SHARD_WORDS else SHARD_WORDS
+
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, size = [], 0
         for chunk in text_chunks(batches):
             words = _Words(*chunk)
-            shard.append((words.hashes, np.minimum(words.left, longest).astype(np.uint8)))
-            size += len(words.hashes)
-            if size >= SHARD_WORDS:
+            if size and size + len(words.hashes) > most_words:
                 yield _mine(shard, longest, least, total)
                 size = 0
+            shard.append((words.hashes, np.minimum(words.left, longest).astype(np.uint8)))
+            size += len(words.hashes)
         if size:
             yield _mine(shard, longest, least, total)
 
