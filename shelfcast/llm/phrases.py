@@ -54,8 +54,10 @@ class _Words:
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return values ^ (values >> np.uint64(32))
+    values = values ^ (values >> np.uint64(29))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(32)
+    return values
 
 
 def _phrases(hashes: np.ndarray, left: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -71,7 +73,9 @@ def _phrases(hashes: np.ndarray, left: np.ndarray, longest: int) -> Iterator[tup
         at, so_far = at[kept], so_far[kept]
         longer = (left[at] > n) & alive[at + 1]
         at, so_far = at[longer], so_far[longer]
-        so_far = _mixed(so_far * np.uint64(3) + hashes[at + n])
+        so_far *= np.uint64(3)
+        so_far += hashes[at + n]
+        so_far = _mixed(so_far)
 
 
 def _counts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,35 +95,37 @@ class _Marks:
         np.bitwise_or.at(self.table, slots >> np.uint64(3), np.uint8(1) << (slots & np.uint64(7)).astype(np.uint8))
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
-        slots = hashes >> self.shift
-        return (self.table[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        found = np.empty(len(hashes), bool)
+        for i in range(0, len(hashes), 1 << 18):  # so that the steps between need little memory
+            slots = hashes[i:i + (1 << 18)] >> self.shift
+            found[i:i + (1 << 18)] = (self.table[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1
+        return found
 
 
-def _mine(shard: list[tuple[np.ndarray, ...]], longest: int, least: int, total: int) -> pa.RecordBatch:
+def _mine(shard: list[tuple[np.ndarray, ...]], longest: int, least: int, total: int) -> Iterator[pa.RecordBatch]:
     """The phrases of a shard that reach its share of ``least``, each with its count above what any phrase may have unseen.
 
     The row without a hash has that unseen count.
     """
     hashes, left = map(np.concatenate, zip(*shard))
-    shard.clear()
+    shard.clear()  # the copies by chunk are not needed any more
     unseen = -(-least * len(hashes) // total) - 1
-    found, over = [], []
+    yield pa.record_batch([pa.array([None], pa.int64()), pa.array([unseen], pa.int64())], ["hash", "over"])
     levels = _phrases(hashes, left, longest)
     _, _, keys = next(levels)
     while True:
         values, counts = _counts(keys)
-        frequent = counts > unseen
-        found.append(values[frequent])
-        over.append(counts[frequent] - unseen)
+        values, counts = values[counts > unseen], counts[counts > unseen] - unseen
         marks = _Marks(26)
-        marks.add(values[frequent])
+        marks.add(values)
+        for i in range(0, len(values), 100_000):
+            yield pa.record_batch([pa.array(values[i:i + 100_000].view(np.int64)), pa.array(counts[i:i + 100_000])], ["hash", "over"])
+        kept = marks.has(keys)
+        del values, counts, marks, keys
         try:
-            _, _, keys = levels.send(marks.has(keys))
+            _, _, keys = levels.send(kept)
         except StopIteration:
-            break
-    none = pa.record_batch([pa.array([None], pa.int64()), pa.array([unseen], pa.int64())], ["hash", "over"])
-    full = pa.record_batch([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(over))], ["hash", "over"])
-    return pa.Table.from_batches([none, full]).combine_chunks().to_batches()[0]
+            return
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -151,12 +157,12 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
         for chunk in text_chunks(batches):
             words = _Words(*chunk)
             if size and size + len(words.hashes) > most_words:
-                yield _mine(shard, longest, least, total)
+                yield from _mine(shard, longest, least, total)
                 size = 0
             shard.append((words.hashes, np.minimum(words.left, longest).astype(np.uint8)))
             size += len(words.hashes)
         if size:
-            yield _mine(shard, longest, least, total)
+            yield from _mine(shard, longest, least, total)
 
     # Few large shards leave less to count than many small ones.
     shards = max(spark.sparkContext.defaultParallelism, -(-total // SHARD_WORDS))
