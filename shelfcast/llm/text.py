@@ -86,7 +86,16 @@ class SpanHashes:
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        values = (self.sums[ends] - self.sums[starts]) * _powers(_BASE_INVERSE, len(self.sums))[starts]
+        return self._mixed((self.sums[ends] - self.sums[starts]) * _powers(_BASE_INVERSE, len(self.sums))[starts])
+
+    def every(self, size: int) -> np.ndarray:
+        """The hashes of all spans of ``size`` bytes, by where they start."""
+        values = self.sums[size:] - self.sums[:-size]
+        values *= _powers(_BASE_INVERSE, len(self.sums))[:len(values)]
+        return self._mixed(values)
+
+    @staticmethod
+    def _mixed(values: np.ndarray) -> np.ndarray:
         values ^= values >> np.uint64(32)
         values *= np.uint64(0xD6E8FEB86659FD93)
         return values ^ (values >> np.uint64(32))

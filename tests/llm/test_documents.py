@@ -81,22 +81,52 @@ def test_benchmark_phrases(spark, docs):
             assert {k for a, b in zip(r["span_starts"], r["span_ends"]) for k in range(a, b)} == covered
 
 
-def test_repeated_bytes(docs):
-    rows = sorted({(r["doc_id"], r["text"] or "") for r in docs.collect()})
-    seen, want = set(), {}
+def without_repeats(rows, length):
+    """By hand, for each (doc_id, text): bytes, removed bytes, removed runs and what is left."""
+    seen, found = set(), {}
     for i, text in rows:
         data = text.encode()
         removed = bytearray(len(data))
-        for k in range(len(data) - 99):
-            if data[k:k + 100] in seen:
-                removed[k:k + 100] = b"\1" * 100
-            seen.add(data[k:k + 100])
-        want[i] = (len(data), sum(removed), len(re.findall(b"\1+", removed)), bytes(c for c, r in zip(data, removed) if not r))
+        for k in range(len(data) - length + 1):
+            if data[k:k + length] in seen:
+                removed[k:k + length] = b"\1" * length
+            seen.add(data[k:k + length])
+        found[i] = (len(data), sum(removed), len(re.findall(b"\1+", removed)), bytes(c for c, r in zip(data, removed) if not r))
+    return found
+
+
+def test_repeated_bytes(docs):
+    want = without_repeats(sorted({(r["doc_id"], r["text"] or "") for r in docs.collect()}), 100)
     got = repeats.repeated_bytes(docs).collect()
     assert len(got) == docs.count()
     assert all((r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) == want[r["doc_id"]] for r in got)
 
 
+def test_repeated_bytes_at_the_edges_of_edited_copies(spark):
+    chooser = random.Random(8)
+    base = ["".join(chooser.choice("abcd") for _ in range(300)) for _ in range(4)]
+    texts = []
+    for i in range(60):  # copies with replaced letters, pieces of them, and periodic texts
+        text = list(chooser.choice(base))
+        for _ in range(chooser.randrange(12)):
+            text[chooser.randrange(300)] = chooser.choice("abcdé")
+        start = chooser.randrange(250)
+        texts.append("".join(text)[start:start + chooser.randrange(300)] if i % 9 else "ab" * i)
+    got = repeats.repeated_bytes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), length=20, gram=6, sizes=(4, 1)).collect()
+    found = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got}
+    assert found == without_repeats(list(enumerate(texts)), 20)
+
+
+def test_repeated_bytes_of_texts_that_share_an_id(spark):
+    text = prose(21, 60)
+    rows = [(1, text), (1, text + " more"), (1, text), (None, "short")]
+    got = repeats.repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 4
+    by_size = {r["n_bytes"]: r["n_removed"] for r in got}
+    size = len(text)
+    assert sorted([by_size[size], by_size[size + 5]]) == [0, size] and by_size[5] == 0
+
+
 def test_mix_meets_its_targets(spark, docs):
     sized = docs.withColumn("size", mixing.word_count(F.col("text")))
     rows = mixing.mix_sources(sized).collect()
