@@ -86,17 +86,27 @@ class _Units:
 
 
 def _is_set(slots: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    slot = (hashes >> np.uint64(65 - (64 * len(slots)).bit_length())).astype(np.int64)
     return (slots[slot >> 6] >> (slot & 63)) & 1 == 1
 
 
 def _slots(hashes: DataFrame) -> np.ndarray:
-    """A set of hashes as a bit table of fixed size. Others that share a bit with one of the set only make more work."""
+    """A set of hashes as a bit table: 32 bits or more for each, ``1 << SLOT_BITS`` at most.
+
+    Others that share a bit with one of the set only make more work.
+    """
     slot = f"shiftrightunsigned(hash, {64 - SLOT_BITS})"
     bits = hashes.select(F.expr(f"shiftright({slot}, 6)").alias("word"), F.expr(f"shiftleft(1L, cast({slot} & 63 as int))").alias("bit"))
     found = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    table = np.zeros(1 << SLOT_BITS - 6, np.int64)
-    table[found["word"].to_numpy()] = found["bits"].to_numpy()
+    words, bits = found["word"].to_numpy(), found["bits"].to_numpy()
+    size = max(10, int(np.bitwise_count(bits.view(np.uint64)).sum(dtype=np.int64)).bit_length() + 5)
+    table = np.zeros(1 << min(size, SLOT_BITS) - 6, np.int64)
+    if size >= SLOT_BITS:
+        table[words] = bits
+    else:  # a smaller table spares every worker's disk and memory
+        for bit in range(64):
+            slot = (words[(bits >> bit) & 1 == 1] * 64 + bit) >> (SLOT_BITS - size)
+            np.bitwise_or.at(table, slot >> 6, np.int64(1) << (slot & 63))
     return table
 
 
@@ -122,7 +132,7 @@ def repeated_bytes(docs: DataFrame, length: int = 100, gram: int = 32, sizes: tu
     a core with other units, are cut into parts of the next of ``sizes`` and
     compared again, down to single windows (``sizes`` ends with 1). So a long
     copy costs a few rows, and only the edges of a repeat are looked at window
-    by window. Bit tables of fixed size spare units that come once; a corpus
+    by window. Bit tables of bounded size spare units that come once; a corpus
     that fills them gets the same result with more rows written. Counts and
     first places are combined before and after each shuffle, so a passage in a
     third of all documents gathers in no task.
