@@ -174,7 +174,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, table = marks.value
         likely = _Marks(bits, table)
-        for chunk in text_chunks(batches, chunk_bytes=8 << 20):
+        for chunk in text_chunks(batches, chunk_bytes=2 << 20):
             words = _Words(*chunk)
             levels = _phrases(words.hashes, words.left, longest)
             n, at, keys = next(levels)
