@@ -20,8 +20,10 @@ from shelfcast.session import shared_dir
 #: No phrase goes across these: . , ; : ! ? and line ends.
 PIECE_ENDS = byte_table(b".,;:!?\n\x0b\x0c\r")
 _IN_WORD = ~(PIECE_ENDS | byte_table(b" \t"))
-#: Words that one task mines at a time.
-SHARD_WORDS = 3 << 20
+#: Words that one task mines at a time, at most and on average. A word takes some 30 bytes of memory.
+MOST_SHARD_WORDS, SHARD_WORDS = 12 << 20, 8 << 20
+#: Steps over a whole shard go through it in blocks, so that what they hold in between stays small.
+_BLOCK = 1 << 18
 
 
 class _Words:
@@ -54,7 +56,8 @@ class _Words:
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
-    values = values ^ (values >> np.uint64(29))
+    """The hashes mixed in place."""
+    values ^= values >> np.uint64(29)
     values *= np.uint64(0xBF58476D1CE4E5B9)
     values ^= values >> np.uint64(32)
     return values
@@ -70,12 +73,16 @@ def _phrases(hashes: np.ndarray, left: np.ndarray, longest: int) -> Iterator[tup
         kept = yield n, at, so_far
         alive = np.zeros(len(hashes) + 1, bool)
         alive[at[kept]] = True
-        at, so_far = at[kept], so_far[kept]
-        longer = (left[at] > n) & alive[at + 1]
+        longer = np.empty(len(at), bool)
+        for i in range(0, len(at), _BLOCK):
+            block = at[i:i + _BLOCK]
+            longer[i:i + _BLOCK] = kept[i:i + _BLOCK] & (left[block] > n) & alive[block + 1]
         at, so_far = at[longer], so_far[longer]
-        so_far *= np.uint64(3)
-        so_far += hashes[at + n]
-        so_far = _mixed(so_far)
+        for i in range(0, len(at), _BLOCK):
+            block = so_far[i:i + _BLOCK]
+            block *= np.uint64(3)
+            block += hashes[at[i:i + _BLOCK] + n]
+            _mixed(block)
 
 
 def _counts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,9 +103,9 @@ class _Marks:
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
         found = np.empty(len(hashes), bool)
-        for i in range(0, len(hashes), 1 << 18):  # so that the steps between need little memory
-            slots = hashes[i:i + (1 << 18)] >> self.shift
-            found[i:i + (1 << 18)] = (self.table[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1
+        for i in range(0, len(hashes), _BLOCK):
+            slots = hashes[i:i + _BLOCK] >> self.shift
+            found[i:i + _BLOCK] = (self.table[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1
         return found
 
 
@@ -114,14 +121,16 @@ def _mine(shard: list[tuple[np.ndarray, ...]], longest: int, least: int, total:
     levels = _phrases(hashes, left, longest)
     _, _, keys = next(levels)
     while True:
-        values, counts = _counts(keys)
-        values, counts = values[counts > unseen], counts[counts > unseen] - unseen
         marks = _Marks(26)
-        marks.add(values)
-        for i in range(0, len(values), 100_000):
-            yield pa.record_batch([pa.array(values[i:i + 100_000].view(np.int64)), pa.array(counts[i:i + 100_000])], ["hash", "over"])
+        top = (keys >> np.uint64(60)).astype(np.uint8)
+        for part in range(16):  # a sixteenth of all hashes is sorted at a time
+            values, counts = _counts(keys[top == part])
+            values, counts = values[counts > unseen], counts[counts > unseen] - unseen
+            marks.add(values)
+            for i in range(0, len(values), 100_000):
+                yield pa.record_batch([pa.array(values[i:i + 100_000].view(np.int64)), pa.array(counts[i:i + 100_000])], ["hash", "over"])
         kept = marks.has(keys)
-        del values, counts, marks, keys
+        del values, counts, marks, keys, top
         try:
             _, _, keys = levels.send(kept)
         except StopIteration:
@@ -150,7 +159,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
     # A phrase may go unseen in a shard as often as its share of ``least`` says, rounded up, less one. Shards that
     # end just before the share passes a whole number therefore leave least in doubt.
     whole_share = total / least
-    most_words = max(1, SHARD_WORDS // max(1, whole_share)) * whole_share if whole_share <= SHARD_WORDS else SHARD_WORDS
+    most_words = MOST_SHARD_WORDS // max(1, whole_share) * whole_share if whole_share <= MOST_SHARD_WORDS else MOST_SHARD_WORDS
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, size = [], 0

@@ -48,6 +48,7 @@ def collocations_by_hand(rows, least, longest, most):
 @pytest.mark.parametrize("shard_words", [200, 1 << 22])
 def test_collocations(docs, monkeypatch, shard_words):
     monkeypatch.setattr(phrases, "SHARD_WORDS", shard_words)
+    monkeypatch.setattr(phrases, "MOST_SHARD_WORDS", shard_words)
     got = [tuple(r) for r in phrases.collocations(docs, least=12, longest=4, most=25).collect()]
     want = [*collocations_by_hand(docs.collect(), 12, 4, 25)]
     assert len(want) > 40 and sorted(got) == sorted(want)
