@@ -21,7 +21,7 @@ from shelfcast.session import shared_dir
 PIECE_ENDS = byte_table(b".,;:!?\n\x0b\x0c\r")
 _IN_WORD = ~(PIECE_ENDS | byte_table(b" \t"))
 #: Words that one task mines at a time, at most and on average. A word takes some 30 bytes of memory.
-MOST_SHARD_WORDS, SHARD_WORDS = 12 << 20, 8 << 20
+MOST_SHARD_WORDS, SHARD_WORDS = 16 << 20, 12 << 20
 #: Steps over a whole shard go through it in blocks, so that what they hold in between stays small.
 _BLOCK = 1 << 18
 
