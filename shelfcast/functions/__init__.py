@@ -6,6 +6,8 @@ from shelfcast.functions.columns import (
     mae,
     number_key,
     parsed_number,
+    steady_mean,
+    steady_sum,
     wape,
     week_start,
     yearly_cosine,
@@ -14,5 +16,5 @@ from shelfcast.functions.columns import (
 
 __all__ = [
     "hours_between", "iso_week", "mae", "number_key", "parsed_number",
-    "wape", "week_start", "yearly_cosine", "yearly_sine",
+    "steady_mean", "steady_sum", "wape", "week_start", "yearly_cosine", "yearly_sine",
 ]

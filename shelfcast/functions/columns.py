@@ -31,6 +31,28 @@ def number_key(text: Column) -> Column:
     return F.coalesce(parsed_number(text).cast("string"), F.concat(F.lit("\u0000"), text))
 
 
+def steady_sum(value: Column) -> Column:
+    """The sum of a double column, equal bit for bit whatever the order and partitioning of the rows.
+
+    Plain sums of doubles are rounded at every step, so their last digits
+    follow the order. Here each value is cut into parts on fixed grids (multiples
+    of 2^-10, 2^-36 and 2^-62), whose sums need no rounding: up to a total of
+    2^43 and 2^28 rows in a group. Beyond that it is as exact as a plain sum.
+    """
+    rest, small = value, F.abs(value) < F.lit(2.0 ** 53)
+    sums = []
+    for bits in (10, 36, 62):
+        part = F.rint(rest * F.lit(2.0 ** bits)) / F.lit(2.0 ** bits)
+        sums.append(F.sum(F.when(small, part).otherwise(F.lit(0.0) if sums else value)))
+        rest = rest - part
+    return sums[0] + (sums[1] + sums[2])
+
+
+def steady_mean(value: Column) -> Column:
+    """The mean of the non-NULL values, as steady as ``steady_sum``; NULL without any."""
+    return F.try_divide(steady_sum(value), F.count(value))
+
+
 def week_start(ts: Column) -> Column:
     """Monday on or before the calendar day of a date or timestamp."""
     return F.trunc(ts.cast("date"), "week")

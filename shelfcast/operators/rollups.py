@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import schemas as S
+from shelfcast.functions import steady_mean, steady_sum
 from shelfcast.operators.cleaning import CLEAN_SALES_CTE, dedupe_table
 
 # Relative standard deviation for the sketch-based distinct counts: at 0.015
@@ -23,10 +24,10 @@ APPROX_RSD = 0.015
 
 def _weekly_measures() -> list:
     return [
-        F.sum("quantity").alias("units_sold"),
-        F.sum("total_value").alias("revenue"),
-        F.avg("unit_price").alias("avg_unit_price"),
-        F.avg("discount_pct").alias("avg_discount_pct"),
+        steady_sum(F.col("quantity")).alias("units_sold"),
+        steady_sum(F.col("total_value")).alias("revenue"),
+        steady_mean(F.col("unit_price")).alias("avg_unit_price"),
+        steady_mean(F.col("discount_pct")).alias("avg_discount_pct"),
         F.avg("promo_flag").cast("double").alias("promo_txn_share"),
     ]
 
@@ -36,6 +37,7 @@ def weekly_sku_demand(clean: DataFrame) -> DataFrame:
 
     Sums units and revenue; plain row means of unit price, discount and
     promotion flag; exact distinct non-NULL receipts, customers and stores.
+    Equal bit for bit however the lines are ordered and partitioned.
     """
     return (clean.groupBy("week_start", "sku_id")
             .agg(*_weekly_measures(),
@@ -48,7 +50,7 @@ def weekly_sku_demand(clean: DataFrame) -> DataFrame:
 def weekly_totals(clean: DataFrame) -> DataFrame:
     """Units and revenue per (week_start, sku_id): one small partial row per task and group."""
     return clean.groupBy("week_start", "sku_id").agg(
-        F.sum("quantity").alias("units_sold"), F.sum("total_value").alias("revenue"))
+        steady_sum(F.col("quantity")).alias("units_sold"), steady_sum(F.col("total_value")).alias("revenue"))
 
 
 def approx_weekly_sku_demand(clean: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
@@ -75,8 +77,8 @@ def store_weekly_demand(clean: DataFrame) -> DataFrame:
     receipts.
     """
     return (clean.groupBy("week_start", "store_id", "sku_id")
-            .agg(F.sum("quantity").alias("units_sold"),
-                 F.sum("total_value").alias("revenue"),
+            .agg(steady_sum(F.col("quantity")).alias("units_sold"),
+                 steady_sum(F.col("total_value")).alias("revenue"),
                  F.countDistinct("receipt_id").alias("transactions")))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import schemas as S
-from shelfcast.operators import backtest, cleaning, explore, forecast, panel, promotions, quality, replenish, risk, rollups, selection, views
+from shelfcast.operators import backtest, buying, cleaning, explore, forecast, panel, promotions, quality, replenish, risk, rollups, selection, views
 from shelfcast.operators.model import fit_demand_model as fit_model
 from shelfcast.plans import jobs
 from shelfcast.plans.context import RetailInputs
@@ -369,6 +369,20 @@ def safety_stock_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replenish.safety_stock_review(inp.coded_panel, inp.stock)
 
 
+def order_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders in whole packs, most urgent first, written as order_plan and read back."""
+    out, run = _fresh_run(spark, "orders")
+    inp = RetailInputs(spark, tables_dir)
+    O.write_output(buying.order_plan(_naive_risk(inp), inp.sku_master), out, run, "order_plan")
+    return O.read_output(spark, out, run, "order_plan")
+
+
+def stock_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = RetailInputs(spark, tables_dir)
+    inputs = risk.risk_inputs(risk.forecast_totals(naive_forecast_for(inp)), inp.stock, inp.sku_master)
+    return buying.stock_classes(inp.coded_panel, inputs, inp.latest_week)
+
+
 # ---------------------------------------------------------------- stage jobs
 #
 # Each job writes its outputs under a folder in the shared folder named by

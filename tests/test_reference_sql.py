@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfcast.operators import (backtest, cleaning, explore, forecast, keys, panel, promotions, quality, replenish, risk,
+from shelfcast.operators import (backtest, buying, cleaning, explore, forecast, keys, panel, promotions, quality, replenish, risk,
                                  rollups, views)
 from shelfcast.plans import on_tables as Q
 from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
@@ -67,6 +67,8 @@ CASES = {
     "sku_scorecard": (Q.sku_scorecard, views.SKU_SCORECARD_SQL),
     "store_transfer_job": (Q.store_transfer_job, replenish.STORE_TRANSFERS_SQL),
     "safety_stock_review": (Q.safety_stock_review, replenish.SAFETY_STOCK_REVIEW_SQL),
+    "order_plan_job": (Q.order_plan_job, buying.ORDER_PLAN_SQL),
+    "stock_classes": (Q.stock_classes, buying.STOCK_CLASSES_SQL),
     "promotion_lift": (Q.promotion_lift, promotions.PROMOTION_LIFT_SQL),
     "key_repair_job": (Q.key_repair_job, keys.UNKNOWN_KEYS_SQL),
     "approx_weekly_sku_demand": (Q.approx_weekly_sku_demand, rollups.WEEKLY_SKU_DEMAND_SQL),
