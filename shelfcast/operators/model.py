@@ -1,84 +1,80 @@
-"""One pooled gradient-boosted tree demand model for all SKUs (Spark MLlib).
+"""One pooled gradient-boosted tree demand model for all SKUs.
 
 The model is fitted with absolute-error loss on every SKU's training rows.
-MLlib's absolute-error boosting moves a prediction by at most the learning
-rate per tree in label units, so the label is fitted relative to the SKU's
-own scale: the target is ``units / (roll52 + 1)`` and each row is weighted
-by ``roll52 + 1``. The weighted absolute error of the scaled target equals
-the plain absolute error in units, so the objective is still the pooled L1
-loss, while small and large SKUs get comparable step sizes. Predictions
-are scaled back before they are clipped and fed to the next step.
+The label is fitted relative to the SKU's own scale: the target is
+``units / (roll52 + 1)`` and each row weighs ``roll52 + 1``, rounded up.
+The weighted absolute error of the scaled target is close to the plain
+absolute error in units, so the objective is still the pooled L1 loss,
+while small and large SKUs share their trees. Predictions are scaled back
+before they are clipped and fed to the next step.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import schemas as S
+from shelfcast.operators.boosting import Trees, fit_trees
 from shelfcast.operators.forecast import Scorer
 
 NUMERIC_FEATURES = tuple(f for f in S.FEATURES if f != "category_code")
 
 # Learner settings: absolute-error loss, 350 trees, learning rate 0.05,
 # depth 4 (at most 16 leaves, within a 31-leaf budget), 90% of features
-# considered at each split, seed 42, at least 20 rows per leaf.
+# per tree, seed 42, at least 20 rows per leaf.
 GBT_PARAMS = {
-    "lossType": "absolute",
     "maxIter": 350,
     "stepSize": 0.05,
     "maxDepth": 4,
-    "featureSubsetStrategy": "0.9",
-    "subsamplingRate": 1.0,
+    "featureShare": 0.9,
     "minInstancesPerNode": 20,
     "maxBins": 64,
     "seed": 42,
-    "cacheNodeIds": False,
-    "checkpointInterval": 10,
 }
 
-# Training rows per task of a fit.
-FIT_ROWS_PER_TASK = 50_000
+# A fit is split by SKU into shares of about so many rows, up to MOST_SHARES:
+# a forecast asks the trees of every share, so with more of them its cost
+# would grow with the square of the number of SKUs.
+SHARE_ROWS = 500_000
+MOST_SHARES = 6
 
 
 @dataclass
 class DemandModel:
-    """A fitted pooled model and the category count its categorical feature needs."""
+    """A fitted pooled model and the number of rows it was fitted on."""
 
-    model: GBTRegressionModel
-    num_categories: int
+    shares: list[Trees]
     training_rows: int
 
     def scorer(self) -> Scorer:
+        shares = self.shares
+
+        @F.pandas_udf("double")
+        def relative(rows: pd.DataFrame) -> pd.Series:
+            columns = [rows[c].to_numpy(np.float32) for c in rows]
+            return pd.Series(sum(trees.predict(columns) for trees in shares) / len(shares))
+
+        # Marked so that Spark keeps its result: a deterministic one is computed
+        # anew wherever a later step of the recursion reads the prediction.
+        relative = relative.asNondeterministic()
+
         def score(df: DataFrame) -> DataFrame:
-            assembled = _assemble(df, self.num_categories)
-            out = self.model.transform(assembled)
-            return out.withColumn("prediction", F.col("prediction") * F.col("_scale")) \
-                .drop("features", "_scale", "category_index")
+            return df.withColumn("prediction", relative(F.struct(*_features())) * (F.col("roll52") + 1.0))
         return score
 
     def importances(self) -> list[tuple[str, float]]:
-        names = list(NUMERIC_FEATURES) + ["category_code"]
-        vec = self.model.featureImportances
-        return [(n, float(vec[i])) for i, n in enumerate(names)]
+        gain = sum(trees.gain for trees in self.shares)
+        return list(zip((*NUMERIC_FEATURES, "category_code"), map(float, gain / max(gain.sum(), 1e-9))))
 
 
-def _assemble(df: DataFrame, num_categories: int) -> DataFrame:
-    """Feature vector with the category as a nominal (categorical) feature."""
-    meta = {"ml_attr": {"type": "nominal", "name": "category_index",
-                        "num_vals": int(num_categories) + 1}}
-    with_cols = df.select(
-        "*",
-        (F.col("category_code") + F.lit(1)).cast("double").alias("category_index", metadata=meta),
-        (F.col("roll52") + F.lit(1.0)).alias("_scale"),
-    )
-    assembler = VectorAssembler(inputCols=list(NUMERIC_FEATURES) + ["category_index"],
-                                outputCol="features")
-    return assembler.transform(with_cols)
+def _features() -> list[Column]:
+    """The features in the order of a fit; the category, -1 if missing, counts from 0."""
+    return [F.col(c).cast("float") for c in NUMERIC_FEATURES] + [(F.col("category_code") + 1).cast("float").alias("category")]
 
 
 def fit_demand_model(training: DataFrame, num_categories: int, params: dict | None = None) -> DemandModel:
@@ -86,18 +82,12 @@ def fit_demand_model(training: DataFrame, num_categories: int, params: dict | No
 
     Fails when there are no training rows.
     """
-    settings = dict(GBT_PARAMS)
-    settings.update(params or {})
-    settings["maxBins"] = max(int(settings["maxBins"]), int(num_categories) + 1)
     rows = training.count()
     if rows == 0:
         raise ValueError("no training rows: the cutoff leaves no week with a full year of history")
-    # A layout that follows from the training rows alone: tree learning samples
-    # and sums by partition, so the fit would else depend on how the input
-    # happens to be split.
-    tasks = 1 + rows // FIT_ROWS_PER_TASK
-    laid_out = training.repartition(tasks, "sku_id").sortWithinPartitions("sku_id", "week_start")
-    data = _assemble(laid_out, num_categories).withColumn(
-        "_label", F.col("units_sold") / F.col("_scale"))
-    learner = GBTRegressor(featuresCol="features", labelCol="_label", weightCol="_scale", **settings)
-    return DemandModel(learner.fit(data), int(num_categories), int(rows))
+    # The shares follow from the training rows alone, however the input is split.
+    shares = min(1 + rows // SHARE_ROWS, MOST_SHARES)
+    scale = F.col("roll52") + 1.0
+    data = training.repartition(shares, "sku_id").select(
+        *_features(), (F.col("units_sold") / scale).alias("target"), F.ceil(scale).cast("double").alias("weight"))
+    return DemandModel(fit_trees(data, int(num_categories) + 1, GBT_PARAMS | (params or {})), int(rows))

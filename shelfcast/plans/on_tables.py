@@ -236,7 +236,7 @@ def fit_demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = RetailInputs(spark, tables_dir)
     cutoff = forecast.as_date(backtest.DEFAULT_CUTOFFS[-1])
     model = fit_model(inp.training.filter(F.col("week_start") <= F.lit(cutoff)), inp.num_categories)
-    rows = [(cutoff, name, imp, model.model.getNumTrees, model.training_rows)
+    rows = [(cutoff, name, imp, sum(len(trees.value) for trees in model.shares), model.training_rows)
             for name, imp in model.importances()]
     return spark.createDataFrame(
         rows, "fold_cutoff date, feature string, importance double, trees int, training_rows bigint")

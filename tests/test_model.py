@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from shelfcast.operators import backtest, forecast, panel
+from shelfcast.operators import backtest, forecast, model, panel
 from shelfcast.operators.model import fit_demand_model
 from shelfcast.plans.context import RetailInputs
 
@@ -62,3 +62,18 @@ def test_tree_forecast_ignores_later_weeks_and_input_layout(spark, sf_dir):
         return sorted(map(tuple, forecast.recursive_forecast(forecast.history_state(feats, CUTOFF), CUTOFF, scorer, 8).collect()))
 
     assert run(inp.coded_panel, 3) == run(changed, 7)
+
+
+def test_a_fit_takes_few_jobs_and_uses_every_share_of_the_rows(spark, sf_dir, monkeypatch):
+    inp = RetailInputs(spark, sf_dir)
+    rows = inp.training.filter(F.col("week_start") <= F.lit(CUTOFF)).checkpoint()
+    monkeypatch.setattr(model, "SHARE_ROWS", rows.count() // 3)
+    spark.sparkContext.setJobGroup("fit", "one fit")
+    try:
+        fitted = fit_demand_model(rows, inp.num_categories, {"maxIter": 30})
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("fit")) < 10
+    assert len(fitted.shares) > 1 and fitted.training_rows == rows.count()
+    scored = fitted.scorer()(rows).agg(F.sum(F.abs(F.col("prediction") - F.col("units_sold"))), F.sum(F.abs(F.col("roll52") - F.col("units_sold")))).first()
+    assert scored[0] < scored[1]
