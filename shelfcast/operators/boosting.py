@@ -55,28 +55,63 @@ def _descend(node: np.ndarray, codes: np.ndarray, feature: np.ndarray, right: np
 
 
 class _Block:
-    """Some of a task's rows. Two features share a code, so one count serves both."""
+    """Some of a task's rows, each with its node of the tree at hand.
+
+    Two features and the sign of the residual share a cell, so one count serves all three.
+    """
 
     def __init__(self, codes: np.ndarray, sizes: list[int], target: np.ndarray, weight: np.ndarray):
-        self.codes, self.target, self.weight = codes, target, weight
-        self.pairs = [codes[:, i].astype(np.int32) * sizes[i + 1] + codes[:, i + 1] for i in range(0, len(sizes), 2)]
+        self.codes, self.target, self.weight = np.ascontiguousarray(codes.T), target, weight
+        self.cells = np.empty((len(codes), len(sizes) // 2), np.int32)
+        start = 0
+        for i in range(0, len(sizes), 2):
+            self.cells[:, i // 2] = start + (codes[:, i].astype(np.int32) * sizes[i + 1] + codes[:, i + 1]) * 2
+            start += sizes[i] * sizes[i + 1] * 2
         self.fitted = np.zeros(len(target))
-
-    def start_tree(self) -> None:
-        self.node = np.zeros(len(self.target), np.int64)
-        self.above = self.target > self.fitted
-
-    def count(self, cells: list[np.ndarray]) -> None:
-        slot = self.node * 2 + self.above
-        cell = np.empty_like(slot)
-        for pair, found in zip(self.pairs, cells):
-            np.multiply(slot, found[0].size, out=cell)
-            cell += pair
-            found += np.bincount(cell, minlength=found.size).reshape(found.shape)
+        self.above = np.zeros(len(target), bool)
+
+    def start_tree(self, counts: np.ndarray) -> None:
+        """Bring the counts of all rows up to date: few residuals change their sign from tree to tree."""
+        above = self.target > self.fitted
+        moved = np.flatnonzero(above != self.above)
+        cells = self.cells.take(moved, 0)
+        counts -= np.bincount(cells.ravel(), minlength=len(counts))
+        cells ^= 1
+        counts += np.bincount(cells.ravel(), minlength=len(counts))
+        self.cells[moved] = cells
+        self.above = above
+        self.node = np.zeros(len(above), np.uint16)
+
+    def split(self, feature: np.ndarray, right: np.ndarray) -> None:
+        """Send each row to the left or right half of its node, in plain passes over all rows."""
+        goes = np.zeros(len(self.node), bool)
+        for node, (f, bins) in enumerate(zip(feature, right)):
+            first = int(bins.argmax())
+            if bins[first]:
+                goes |= (self.node == node) & (self.codes[f] >= first if bins[first:].all() else bins[self.codes[f]])
+        self.node = self.node * 2 + goes
+
+    def count(self, nodes: np.ndarray, counts: np.ndarray) -> None:
+        for node, found in zip(nodes.tolist(), counts):
+            found += np.bincount(self.cells.take(np.flatnonzero(self.node == node), 0).ravel(), minlength=len(found))
 
     def residuals(self, leaves: int) -> np.ndarray:
         cell = np.clip((self.target - self.fitted + REACH) * (CELLS / (2 * REACH)), 0, CELLS - 1).astype(np.int64)
-        return np.bincount(self.node * CELLS + cell, weights=self.weight, minlength=leaves * CELLS)
+        cell += self.node.astype(np.int64) * CELLS
+        return np.bincount(cell, weights=self.weight, minlength=leaves * CELLS)
+
+
+def _by_feature(cells: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """Counts by node, sign, feature and bin from those by cell."""
+    counts = np.zeros((len(cells), 2, len(sizes), max(sizes)), np.int64)
+    start = 0
+    for i in range(0, len(sizes), 2):
+        end = start + sizes[i] * sizes[i + 1] * 2
+        found = cells[:, start:end].reshape(-1, sizes[i], sizes[i + 1], 2)
+        counts[:, :, i, :sizes[i]] = found.sum(2).swapaxes(1, 2)
+        counts[:, :, i + 1, :sizes[i + 1]] = found.sum(1).swapaxes(1, 2)
+        start = end
+    return counts
 
 
 def _best_splits(counts: np.ndarray, usable: np.ndarray, least_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,24 +162,31 @@ def _fit(columns: list[np.ndarray], categories: int, settings: dict) -> Trees:
     random = np.random.default_rng(settings["seed"])
     trees = settings["maxIter"]
     out = Trees(edges, np.zeros((trees, 2 ** depth - 1), np.int64), np.zeros((trees, 2 ** depth - 1, bins), bool), np.zeros((trees, 2 ** depth)), np.zeros(features))
+
+    cells = sum(sizes[i] * sizes[i + 1] * 2 for i in range(0, features, 2))
+    everything = sum(np.bincount(b.cells.ravel(), minlength=cells) for b in blocks)
     for tree in range(trees):
         usable = np.zeros(features, bool)
         usable[random.permutation(features)[:int(np.ceil(settings["featureShare"] * features))]] = True
         for b in blocks:
-            b.start_tree()
+            b.start_tree(everything)
+        counts = _by_feature(everything[None], sizes)
         for nodes in (1 << d for d in range(depth)):
-            cells = [np.zeros((nodes * 2, sizes[i], sizes[i + 1]), np.int64) for i in range(0, features, 2)]
-            for b in blocks:
-                b.count(cells)
-            counts = np.zeros((nodes * 2, features, bins), np.int64)
-            for i, found in enumerate(cells):
-                counts[:, 2 * i, :sizes[2 * i]] = found.sum(2)
-                counts[:, 2 * i + 1, :sizes[2 * i + 1]] = found.sum(1)
-            feature, right, gain = _best_splits(counts.reshape(nodes, 2, features, bins), usable, settings["minInstancesPerNode"])
+            feature, right, gain = _best_splits(counts, usable, settings["minInstancesPerNode"])
             out.feature[tree, nodes - 1:2 * nodes - 1], out.right[tree, nodes - 1:2 * nodes - 1] = feature, right
             np.add.at(out.gain, feature, gain)
             for b in blocks:
-                b.node = _descend(b.node, b.codes, feature, right)
+                b.split(feature, right)
+            if nodes < 2 ** (depth - 1):
+                # Only the smaller half of each node is counted; the other one is the rest of the node.
+                rows = counts.sum(1)[np.arange(nodes), feature]
+                smaller = 2 * np.arange(nodes) + ((rows * right).sum(1) * 2 < rows.sum(1))
+                found = np.zeros((nodes, cells), np.int64)
+                for b in blocks:
+                    b.count(smaller, found)
+                half = _by_feature(found, sizes)
+                whole, counts = counts, np.empty((2 * nodes, *counts.shape[1:]), np.int64)
+                counts[smaller], counts[smaller ^ 1] = half, whole - half
         out.value[tree] = settings["stepSize"] * _medians(sum(b.residuals(2 ** depth) for b in blocks).reshape(-1, CELLS))
         for b in blocks:
             b.fitted += out.value[tree][b.node]
