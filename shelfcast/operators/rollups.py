@@ -10,16 +10,16 @@ hot group over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import schemas as S
 from shelfcast.functions import steady_mean, steady_sum
 from shelfcast.operators.cleaning import CLEAN_SALES_CTE, dedupe_table
 
-# Relative standard deviation for the sketch-based distinct counts: at 0.015
-# the HyperLogLog++ error stays well inside 5% for practically every group.
-APPROX_RSD = 0.015
+# Sketches for approximate distinct counts have up to 2**13 registers: the
+# standard error is near 1.2%, well inside 5% for practically every group.
+SKETCH_LOG_SIZE = 13
 
 
 def _weekly_measures() -> list:
@@ -53,18 +53,25 @@ def weekly_totals(clean: DataFrame) -> DataFrame:
         steady_sum(F.col("quantity")).alias("units_sold"), steady_sum(F.col("total_value")).alias("revenue"))
 
 
-def approx_weekly_sku_demand(clean: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """``weekly_sku_demand`` with HyperLogLog++ distinct counts.
+def _approx_distinct(column: str, log_size: int) -> Column:
+    """Distinct non-NULL values by a sketch. Hashed first, as sketches skip empty text."""
+    value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, log_size))
+
+
+def approx_weekly_sku_demand(clean: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+    """``weekly_sku_demand`` with HyperLogLog distinct counts.
 
     Sums and means stay exact; the three distinct counts become mergeable
-    sketches, which need no shuffle on the distinct values and keep a fixed
-    small state per group however many lines it has.
+    sketches, which need no shuffle on the distinct values. A sketch starts
+    as a short list and only grows with its group, up to a fixed size, so
+    the many small groups of a large table need little memory.
     """
     return (clean.groupBy("week_start", "sku_id")
             .agg(*_weekly_measures(),
-                 F.approx_count_distinct("receipt_id", rsd).alias("transactions"),
-                 F.approx_count_distinct("customer_id", rsd).alias("customers"),
-                 F.approx_count_distinct("store_id", rsd).alias("stores"))
+                 _approx_distinct("receipt_id", log_size).alias("transactions"),
+                 _approx_distinct("customer_id", log_size).alias("customers"),
+                 _approx_distinct("store_id", log_size).alias("stores"))
             .select(*S.WEEKLY_COLUMNS))
 
 

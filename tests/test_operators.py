@@ -262,3 +262,16 @@ def test_approximate_distinct_counts_within_bounds(spark, sf_dir):
     trend_exact = {r["week_start"]: r["active_skus"] for r in Q.weekly_trend(spark, sf_dir).collect()}
     for r in Q.approx_weekly_trend(spark, sf_dir).collect():
         assert abs(r["active_skus"] - trend_exact[r["week_start"]]) <= 0.05 * trend_exact[r["week_start"]] + 1
+
+
+def test_approximate_counts_keep_no_full_sketch_for_small_groups(spark):
+    clean = spark.createDataFrame(
+        [(dt.date(2025, 1, 6), "a", 1.0, 2.0, 2.0, 0.0, 0, receipt, customer, "s1")
+         for receipt, customer in (("r1", None), ("r2", ""), ("r2", "c"), ("", None))],
+        "week_start date, sku_id string, quantity double, total_value double, unit_price double, discount_pct double,"
+        " promo_flag int, receipt_id string, customer_id string, store_id string")
+    found = rollups.approx_weekly_sku_demand(clean)
+    row = found.first()
+    assert (row["transactions"], row["customers"], row["stores"]) == (3, 2, 1)
+    # approx_count_distinct holds some 6 KB per count and group from the first value on.
+    assert "approx_count_distinct" not in found._jdf.queryExecution().toString()
