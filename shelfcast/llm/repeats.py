@@ -19,6 +19,8 @@ from shelfcast.llm.text import SpanHashes, text_chunks
 from shelfcast.session import new_work_dir, shared_dir
 
 SLOT_BITS = 27
+#: Bytes of text that a task looks at together. Each takes some hundred bytes of working memory.
+CHUNK_BYTES = 1 << 18
 
 
 class _Units:
@@ -149,9 +151,10 @@ def repeated_bytes(docs: DataFrame, length: int = 100, gram: int = 32, sizes: tu
         names = [x.split()[0] for x in schema.split(", ")]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, data, offsets in text_chunks(batches):
+            for rows, data, offsets in text_chunks(batches, chunk_bytes=CHUNK_BYTES):
                 yield pa.record_batch([pa.array(x.view(np.int64) if x.dtype == np.uint64 else x) for x in rows_of(
                     _Units(data, offsets, length, gram), rows.column("_doc").to_numpy(), rows.column("_key").to_numpy())], names)
+                del rows, data, offsets  # they would hold their whole batch while the next one is read
 
         return texts.mapInArrow(run, schema)
 
@@ -232,7 +235,7 @@ def _cut(docs: DataFrame) -> DataFrame:
     docs = docs.withColumns({c: F.coalesce(c, empty) for c in ("_starts", "_ends")})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_chunks(batches):
+        for rows, data, offsets in text_chunks(batches, chunk_bytes=CHUNK_BYTES):
             starts = rows.column("_starts")
             base = offsets[:-1][np.repeat(np.arange(len(rows)), starts.value_lengths().to_numpy())]
             change = np.bincount(base + starts.flatten().to_numpy(), minlength=len(data) + 1)

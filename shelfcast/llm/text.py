@@ -52,6 +52,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
             last = max(first + 1, int(np.searchsorted(ends, ends[first] + chunk_bytes, "right")) - 1)
             yield batch.slice(first, last - first), data[ends[first]:ends[last]], ends[first:last + 1] - ends[first]
             first = last
+        del batch, texts, where, data, ends  # before the next batch is read
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,7 +74,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tu
 
 def _powers(base: int, n: int) -> np.ndarray:
     if len(_POWERS.get(base, ())) < n:
-        size = max(1 << 21, 1 << (n - 1).bit_length())
+        size = max(1 << 16, 1 << (n - 1).bit_length())
         _POWERS[base] = np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(size - 1, base, np.uint64))])
     return _POWERS[base][:n]
 

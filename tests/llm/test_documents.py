@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -15,6 +16,7 @@ from xxhash import xxh64_intdigest
 import corpus_pipeline
 from shelfcast.llm import code_length, decontaminate, language, mixing, personal, repeats, secrets, simhash, toxicity, vectors
 from shelfcast.llm.spans import joined
+from shelfcast.llm.text import text_chunks
 
 WORDS = "the a of harbour boat net sail rope tide moon quay crab gull salt foam wind".split()
 
@@ -95,6 +97,19 @@ def without_repeats(rows, length):
     return found
 
 
+def test_a_batch_is_let_go_before_the_next_is_read():
+    held = []
+
+    def batches():
+        for _ in range(3):
+            held.append(pa.total_allocated_bytes())
+            yield pa.record_batch({"text": pa.array(["x" * 1000] * 1000)})
+
+    for rows, data, offsets in text_chunks(batches(), chunk_bytes=1 << 18):
+        del rows, data, offsets
+    assert max(held) - held[0] < 100_000
+
+
 def test_repeated_bytes(docs):
     want = without_repeats(sorted({(r["doc_id"], r["text"] or "") for r in docs.collect()}), 100)
     got = repeats.repeated_bytes(docs).collect()
