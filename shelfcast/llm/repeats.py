@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -141,7 +140,7 @@ def repeated_bytes(docs: DataFrame, length: int = 100, gram: int = 32, sizes: tu
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "_doc", "_key", "_cut", "_starts", "_ends").withColumn("text", F.coalesce("text", F.lit("")))
+    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "_doc", "_key", "_hash", "_starts", "_ends").withColumn("text", F.coalesce("text", F.lit("")))
     docs = docs.withColumns({"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))), "_key": F.xxhash64("text")})
     if docs.groupBy("_doc").agg(F.min("_key").alias("least"), F.max("_key").alias("most")).where("least < most").isEmpty():
         docs = docs.withColumn("_key", F.lit(0).cast("long"))  # the ids alone tell the texts apart, in less space
@@ -195,15 +194,15 @@ def repeated_bytes(docs: DataFrame, length: int = 100, gram: int = 32, sizes: tu
     spans = _written(_joined(spans, length))
     cut = spark.sparkContext.broadcast(_slots(spans.select(F.xxhash64("_doc").alias("hash"))))
 
-    @F.pandas_udf("boolean")
-    def has_spans(hashes: pd.Series) -> pd.Series:
-        return pd.Series(_is_set(cut.value, hashes.to_numpy().view(np.uint64)))
+    def with_spans(rows: pa.RecordBatch) -> np.ndarray:
+        return _is_set(cut.value, rows.column("_hash").to_numpy().view(np.uint64))
 
-    # Only texts that lose bytes are moved to their spans.
-    docs = docs.withColumn("_cut", has_spans(F.xxhash64("_doc")))
+    # Only texts that lose bytes are moved to their spans. No task needs two Python workers at once.
+    docs = docs.withColumn("_hash", F.xxhash64("_doc"))
+    moved = docs.mapInArrow(lambda batches: (rows.filter(pa.array(with_spans(rows))) for rows in batches), docs.schema)
     none = F.array().cast("array<long>")
-    whole = docs.where("not _cut").withColumns({"_starts": none, "_ends": none})
-    return _cut(docs.where("_cut").join(spans, ["_doc", "_key"], "left").unionByName(whole).drop("_doc", "_key", "_cut"))
+    whole = docs.withColumns({"_starts": none, "_ends": none}).drop("_doc", "_key")
+    return _cut(moved.join(spans, ["_doc", "_key"], "left").drop("_doc", "_key")).unionByName(_cut(whole, lambda rows: ~with_spans(rows)))
 
 
 def _joined(spans: DataFrame, length: int) -> DataFrame:
@@ -228,13 +227,15 @@ def _joined(spans: DataFrame, length: int) -> DataFrame:
     return spans.mapInArrow(run, "_doc long, _key long, _starts array<long>, _ends array<long>")
 
 
-def _cut(docs: DataFrame) -> DataFrame:
-    """Remove from each text the bytes between ``_starts`` and ``_ends``."""
-    kept = [f for f in docs.schema if f.name not in ("text", "_starts", "_ends")]
+def _cut(docs: DataFrame, chosen: Callable[[pa.RecordBatch], np.ndarray] | None = None) -> DataFrame:
+    """Remove from each text the bytes between ``_starts`` and ``_ends``; leave out rows that are not ``chosen``."""
+    kept = [f for f in docs.schema if f.name not in ("text", "_starts", "_ends", "_hash")]
     empty = F.array().cast("array<long>")
     docs = docs.withColumns({c: F.coalesce(c, empty) for c in ("_starts", "_ends")})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if chosen:
+            batches = (rows.filter(pa.array(chosen(rows))) for rows in batches)
         for rows, data, offsets in text_chunks(batches, chunk_bytes=CHUNK_BYTES):
             starts = rows.column("_starts")
             base = offsets[:-1][np.repeat(np.arange(len(rows)), starts.value_lengths().to_numpy())]

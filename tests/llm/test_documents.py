@@ -117,6 +117,11 @@ def test_repeated_bytes(docs):
     assert all((r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) == want[r["doc_id"]] for r in got)
 
 
+def test_repeated_bytes_needs_one_python_worker_a_task(docs):
+    plan = repeats.repeated_bytes(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
 def test_repeated_bytes_at_the_edges_of_edited_copies(spark):
     chooser = random.Random(8)
     base = ["".join(chooser.choice("abcd") for _ in range(300)) for _ in range(4)]
