@@ -1,16 +1,17 @@
 """Rollups of clean sales and stock.
 
-Both rollups are single hash aggregates: Spark computes partial sums and
-counts on the map side, so a product selling a third of all lines still
-sends one partial row per task through the shuffle. Exact distinct counts
-go through Spark's distinct-aggregate rewrite, which shuffles on the
-distinct values themselves before the final count and therefore spreads a
-hot group over many tasks.
+Sums are hash aggregates: Spark computes them partly on the map side, so a
+product selling a third of all lines still sends one partial row per task
+through the shuffle. The weekly table also needs three exact distinct counts.
+For these, each line is shuffled once to its week and SKU, and sorted there
+to mark the first line of every value: far less than Spark's own rewrite,
+which shuffles several wide rows per line. The largest group is one product's
+lines of one week, and sorting spills to disk where it must.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast import schemas as S
@@ -39,14 +40,20 @@ def weekly_sku_demand(clean: DataFrame) -> DataFrame:
     promotion flag; exact distinct non-NULL receipts, customers and stores.
     Equal bit for bit however the lines are ordered and partitioned.
     """
-    return (clean.groupBy("week_start", "sku_id")
-            .agg(*_weekly_measures(),
-                 F.countDistinct("receipt_id").alias("transactions"),
-                 F.countDistinct("customer_id").alias("customers"),
-                 F.countDistinct("store_id").alias("stores"))
+    counted = {"transactions": "receipt_id", "customers": "customer_id", "stores": "store_id"}
+    lines = clean.select("week_start", "sku_id", "quantity", "total_value", "unit_price", "discount_pct", "promo_flag", *counted.values())
+    return (lines.withColumns({name: _first_of_its_value(column) for name, column in counted.items()})
+            .groupBy("week_start", "sku_id")
+            .agg(*_weekly_measures(), *[F.count_if(F.col(name)).alias(name) for name in counted])
             .select(*S.WEEKLY_COLUMNS))
 
 
+def _first_of_its_value(column: str) -> Column:
+    """True for one line of each non-NULL value that the column has in a week's lines of a SKU."""
+    before = F.lag(column).over(Window.partitionBy("week_start", "sku_id").orderBy(column))
+    return F.col(column).isNotNull() & ~F.col(column).eqNullSafe(before)
+
+
 def weekly_totals(clean: DataFrame) -> DataFrame:
     """Units and revenue per (week_start, sku_id): one small partial row per task and group."""
     return clean.groupBy("week_start", "sku_id").agg(

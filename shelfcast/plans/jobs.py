@@ -51,9 +51,11 @@ def demand_ingest_job(spark: SparkSession, tables_dir: str, outputs_dir: str, ru
     T.require_inputs(spark, tables_dir)
     raw_side = {name: T.read_table(spark, tables_dir, name) for name in S.SIDE_TABLES}
     side = {name: cleaning.dedupe_table(table) for name, table in raw_side.items()}
-    weekly = rollups.weekly_sku_demand(cleaning.clean_sales(T.load_sales(spark, tables_dir)))
+    # Kept, as ordering reads the rows twice: for the bounds of its ranges, then to sort.
+    weekly = rollups.weekly_sku_demand(cleaning.clean_sales(T.load_sales(spark, tables_dir))).persist()
     _write(weekly, outputs_dir, run_id, "weekly_sku_demand_clean",
            order_by=[F.col("sku_id").asc(), F.col("week_start").asc()])
+    weekly.unpersist()
     _write(rollups.inventory_by_sku(side[S.INVENTORY]), outputs_dir, run_id, "inventory_by_sku")
     _write(side[S.FLAGS].select("sku_id", "flag", "flagged_on"), outputs_dir, run_id, "anomaly_flags")
     _write(quality.data_quality_report(raw_side), outputs_dir, run_id, "data_quality_report")

@@ -67,6 +67,21 @@ def test_sales_rejects_reasons_and_law(spark):
     assert cleaning.clean_sales(sales).count() + len(rejects) == sales.count()
 
 
+def test_weekly_distinct_counts_shuffle_each_line_once(spark):
+    day, landed = _ts("2025-01-06 10:00:00"), _ts("2025-01-07 01:00:00")
+    keys = [("R1", "C1", "ST1"), ("R1", "C2", None), ("R2", None, "ST1"), (None, "C1", "ST2"), ("R1", "C1", "ST2")]
+    clean = cleaning.clean_sales(spark.createDataFrame(
+        [(day, receipt, store, "SKU1", customer, "1", 1.0, 1.0, 0.0, None, landed) for receipt, customer, store in keys], SALES_SCHEMA))
+    weekly = rollups.weekly_sku_demand(clean)
+    row = weekly.first()
+    assert (row["units_sold"], row["transactions"], row["customers"], row["stores"]) == (5.0, 2, 2, 2)
+
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    assert shuffles(weekly) == shuffles(clean) + 1
+
+
 def test_hot_copy_group_is_regenerated_in_chunks(spark):
     line = (_ts("2025-01-06 10:00:00"), "R1", "ST01", "SKU1", "C1", "1", 1.0, 1.0, 0.0, None,
             _ts("2025-01-07 01:00:00"))
