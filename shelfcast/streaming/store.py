@@ -17,8 +17,9 @@ weekly rows into a new folder named by batch and attempt. Spark's
 and weekly rows of committed attempts, so a merge interrupted at any point
 leaves nothing visible, re-merging a committed batch is a no-op, and
 nothing is ever deleted or rewritten. Copies are recognised across batches
-however far apart they land, by an anti-join against the kept groups of
-the weeks the batch touches (partition-pruned by week); late lines update
+however far apart they land: hashes tell which lines may have a copy among
+the batch or the kept groups of the weeks it touches, and those few are
+compared in full; late lines update
 their own week because every touched week is recomputed exactly, distinct
 counts included.
 """
@@ -39,6 +40,9 @@ from shelfcast.sources.tables import path_exists
 
 _KEY_COLS = tuple(c for c in S.SALES_COLUMNS if c != "quantity")
 
+# Spark's folder name for lines without a sale week.
+NO_WEEK = "__HIVE_DEFAULT_PARTITION__"
+
 
 def cleaning_schema():
     """Schema of clean sales lines with their landing time."""
@@ -53,6 +57,22 @@ def cleaning_schema():
     ])
 
 
+def lines_schema() -> T.StructType:
+    """Schema of the stored lines."""
+    declared = S.DECLARED_TYPES[S.SALES]
+    columns = [(c, declared[c]) for c in _KEY_COLS] + [
+        ("_qkey", T.StringType()), ("quantity_text", T.StringType()), ("quantity", T.DoubleType()),
+        ("unit_price_clean", T.DoubleType()), ("discount_clean", T.DoubleType()), ("promo_flag", T.IntegerType()),
+        ("loaded_at", T.TimestampNTZType()), ("reason", T.StringType()), ("role", T.StringType()),
+        ("batch", T.IntegerType()), ("attempt", T.StringType()), ("week_start", T.DateType())]
+    return T.StructType([T.StructField(name, dtype) for name, dtype in columns])
+
+
+def _line_hash() -> Column:
+    """Equal for copies of a line, and hardly ever for other lines."""
+    return F.xxhash64(*_KEY_COLS, "_qkey")
+
+
 def _key_match(left: DataFrame, right: DataFrame) -> Column:
     cond = left["_qkey"].eqNullSafe(right["_qkey"])
     for c in _KEY_COLS:
@@ -91,17 +111,17 @@ class LandedSalesStore:
         return set(self.commits())
 
     def _lines(self, weeks: list | None = None, extra_attempt: str | None = None) -> DataFrame | None:
+        """Committed lines, of the given sale weeks only if any are given; None where there are none."""
         path = self._path("lines")
-        if not path_exists(self.spark, path):
+        folders = list_dirs(self.spark, path)
+        if weeks is not None:
+            wanted = {f"week_start={NO_WEEK if w is None else w}" for w in weeks}
+            folders = [f for f in folders if f in wanted]
+        if not folders:
             return None
         attempts = list(self.commits().values()) + ([extra_attempt] if extra_attempt else [])
-        data = self.spark.read.parquet(path)
-        if weeks is not None:
-            known = [w for w in weeks if w is not None]
-            cond = F.col("week_start").isin(known) if known else F.lit(False)
-            if None in weeks:
-                cond = cond | F.col("week_start").isNull()
-            data = data.filter(cond)
+        reader = self.spark.read.schema(lines_schema()).option("basePath", path)
+        data = reader.parquet(*([path] if weeks is None else [f"{path}/{f}" for f in folders]))
         return data.filter(F.col("attempt").isin(attempts))
 
     # ------------------------------------------------------------ merge
@@ -120,17 +140,22 @@ class LandedSalesStore:
                  .withColumn("week_start", week_start(F.col("date"))))
         weeks = [r[0] for r in keyed.select("week_start").distinct().collect()]
 
-        variants = (keyed.groupBy(*S.SALES_COLUMNS, "_qkey", "week_start")
+        prior = self._lines(weeks) if weeks else None
+        seen = None if prior is None else prior.filter(F.col("role") == "kept").select(*_KEY_COLS, "_qkey").withColumn("_hash", _line_hash())
+        keyed = keyed.withColumn("_hash", _line_hash())
+        repeated = self._repeated(keyed, seen).persist()
+        repeated.count()  # as its size is known now, it is broadcast where it is small
+        single = keyed.join(repeated, "_hash", "left_anti").withColumn("_first_landed", F.col("loaded_at"))
+
+        variants = (keyed.join(repeated, "_hash", "left_semi").groupBy(*S.SALES_COLUMNS, "_qkey", "week_start")
                     .agg(F.count("*").alias("_copies"), F.min("loaded_at").alias("_landed")))
         group = Window.partitionBy(*_KEY_COLS, "_qkey")
         first = F.struct(F.col("_landed"), F.col("quantity"))
         variants = (variants
                     .withColumn("_keeper", F.min(first).over(group))
                     .withColumn("_first_landed", F.min("_landed").over(group)))
-        prior = self._lines(weeks) if weeks else None
-        if prior is not None:
-            seen = (prior.filter(F.col("role") == "kept").select(*_KEY_COLS, "_qkey")
-                    .withColumn("_seen", F.lit(True)))
+        if seen is not None:
+            seen = seen.join(repeated, "_hash", "left_semi").drop("_hash").withColumn("_seen", F.lit(True))
             variants = variants.join(seen, _key_match(variants, seen), "left").select(
                 variants["*"], F.coalesce(seen["_seen"], F.lit(False)).alias("_seen"))
         else:
@@ -143,7 +168,9 @@ class LandedSalesStore:
                          F.lit("incomplete"))
                   .when(qty <= 0, F.lit("not_positive_quantity"))
                   .when(value < 0, F.lit("negative_value")))
-        kept = variants.filter(is_keeper).select(
+        variants = variants.persist()  # read for the kept lines and for the copies
+        wanted = (*S.SALES_COLUMNS, "_qkey", "week_start", "_first_landed")
+        kept = single.select(*wanted).unionByName(variants.filter(is_keeper).select(*wanted)).select(
             *_KEY_COLS, "_qkey", F.col("quantity").alias("quantity_text"),
             qty.alias("quantity"),
             F.nanvl(F.col("unit_price"), F.lit(None).cast("double")).alias("unit_price_clean"),
@@ -168,9 +195,23 @@ class LandedSalesStore:
         new_lines.write.mode("append").partitionBy("week_start").parquet(self._path("lines"))
 
         self._write_weekly(batch, attempt, [w for w in weeks if w is not None])
-        rows.unpersist()
+        for held in (variants, repeated, rows):
+            held.unpersist()
         return True
 
+    @staticmethod
+    def _repeated(landed: DataFrame, seen: DataFrame | None) -> DataFrame:
+        """Hashes of the landed lines that may have a copy, among themselves or among the kept lines.
+
+        Only hashes are shuffled for this. All other lines are known to be
+        new, so that just the few in doubt are compared column by column.
+        """
+        hashes = landed.select("_hash", F.lit(1).alias("_landed"))
+        if seen is not None:
+            hashes = hashes.unionByName(seen.select("_hash", F.lit(0).alias("_landed")))
+        return (hashes.groupBy("_hash").agg(F.count("*").alias("_lines"), F.max("_landed").alias("_landed"))
+                .filter((F.col("_lines") > 1) & (F.col("_landed") == 1)).select("_hash"))
+
     def _write_weekly(self, batch: int, attempt: str, touched: list) -> None:
         """Recompute the touched weeks and write them; the write's marker commits the batch."""
         lines = self._lines(touched, attempt) if touched else None

@@ -49,6 +49,28 @@ def test_store_merges_match_batch_results_and_are_idempotent(spark):
     assert_same_rows(rows_of_spark(store.rejects()), rows_of_spark(cleaning.sales_rejects(union)))
 
 
+def test_merge_compares_only_lines_that_may_have_a_copy(spark, monkeypatch):
+    # Made-up lines: one comes again in the next batch with a negative zero as its discount.
+    def line(receipt, discount):
+        return (dt.datetime(2025, 6, 3, 9), receipt, "ST01", "SKU1", None, "2", 2.0, 4.0, discount, None, dt.datetime(2025, 6, 4, 2))
+
+    first = spark.createDataFrame([line("R1", 0.0), line("R2", 0.0)], SALES_SCHEMA)
+    second = spark.createDataFrame([line("R1", -0.0), line("R3", 0.0), line("R4", 0.0)], SALES_SCHEMA)
+    found, repeated = [], LandedSalesStore._repeated
+
+    def counted(landed, seen):
+        found.append(repeated(landed, seen).count())
+        return repeated(landed, seen)
+
+    monkeypatch.setattr(LandedSalesStore, "_repeated", staticmethod(counted))
+    store = LandedSalesStore(spark, _scratch())
+    store.merge(first, 0)
+    store.merge(second, 1)
+    assert found == [0, 1]
+    assert sorted(r["receipt_id"] for r in store.clean_sales().collect()) == ["R1", "R2", "R3", "R4"]
+    assert [r["reason"] for r in store.rejects().collect()] == ["duplicate"]
+
+
 def test_interrupted_merge_leaves_nothing_visible(spark, monkeypatch):
     batches = _batches(spark)
     root = _scratch()
